@@ -34,25 +34,45 @@ def with_header(rows: DataFrame, games: DataFrame, how: str = "inner") -> DataFr
     return rows.join(g, "game_id", how)
 
 
-def played_player_games(trad: DataFrame, headers: DataFrame,
-                        min_seconds: int = 0, stats: list[str] | None = None) -> DataFrame:
-    """Played player games: distinct keys with a header, modelling types only, seconds > min.
+def player_games(trad: DataFrame, headers: DataFrame, stats: list[str] | None = None,
+                 extra: list[str] | None = None) -> DataFrame:
+    """Distinct player games with a header and a modelling game type, played or not.
 
-    Carries ``fp``, ``seconds_played``, ``is_starter`` and the requested raw stats.
+    Carries ``seconds_played``, ``fp``, ``is_starter``, the requested raw stats
+    and any ``extra`` raw columns.
     """
-    stats = stats if stats is not None else []
-    base = player_rows(trad.select("game_id", "team_id", "player_id", "player_name",
-                                   "start_position", "min",
-                                   *sorted(set(stats) | {"pts", "fg3m", "reb", "ast", "stl",
-                                                         "blk", "tov"})))
+    needed = {"pts", "fg3m", "reb", "ast", "stl", "blk", "tov"} | set(stats or [])
+    cols = ["game_id", "team_id", "player_id", "player_name", "start_position", "min"]
+    cols += [c for c in (extra or []) if c not in cols]
+    base = player_rows(trad.select(*cols, *sorted(needed - set(cols))))
     rows = with_header(base, game_dimension(headers))
     return (rows.where(counts_for_modelling("game_type"))
             .withColumn("seconds_played", seconds_played("min"))
-            .where(F.col("seconds_played") > min_seconds)
             .withColumn("fp", fantasy_points())
             .withColumn("is_starter", is_starter("start_position")))
 
 
+def played_player_games(trad: DataFrame, headers: DataFrame, min_seconds: int = 0,
+                        stats: list[str] | None = None) -> DataFrame:
+    """Played player games: distinct keys with a header, modelling types, seconds > min_seconds."""
+    return player_games(trad, headers, stats).where(F.col("seconds_played") > min_seconds)
+
+
+def team_games(trad: DataFrame, headers: DataFrame, adv: DataFrame | None = None,
+               stats: list[str] | None = None) -> DataFrame:
+    """Distinct team games with a header and a modelling game type, with team fp."""
+    needed = {"pts", "fg3m", "reb", "ast", "stl", "blk", "tov"} | set(stats or [])
+    base = dedupe_by_key(trad.select("game_id", "team_id", "min", *sorted(needed & set(TRAD_STATS)))
+                         .repartition("game_id"), ["game_id", "team_id"])
+    rows = with_header(base, game_dimension(headers)).where(counts_for_modelling("game_type"))
+    if adv is not None:
+        adv_cols = sorted(needed & set(ADV_STATS))
+        adv_one = dedupe_by_key(adv.select("game_id", "team_id", *adv_cols), ["game_id", "team_id"])
+        rows = rows.join(adv_one, ["game_id", "team_id"], "left")
+    return (rows.withColumn("seconds_played", seconds_played("min"))
+            .withColumn("fp", fantasy_points()))
+
+
 def player_game_box(trad: DataFrame, adv: DataFrame, info: DataFrame,
                     headers: DataFrame) -> DataFrame:
     """Full player box score per game, with profile and game attributes.
