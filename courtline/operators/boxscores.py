@@ -35,27 +35,35 @@ def with_header(rows: DataFrame, games: DataFrame, how: str = "inner") -> DataFr
 
 
 def player_games(trad: DataFrame, headers: DataFrame, stats: list[str] | None = None,
-                 extra: list[str] | None = None) -> DataFrame:
-    """Distinct player games with a header and a modelling game type, played or not.
+                 extra: list[str] | None = None, modelling_only: bool = True) -> DataFrame:
+    """Distinct player games with a header, played or not.
 
-    Carries ``seconds_played``, ``fp``, ``is_starter``, the requested raw stats
-    and any ``extra`` raw columns.
+    With ``modelling_only`` pre-season and all-star games are dropped. Carries
+    ``seconds_played``, ``fp``, ``is_starter``, the requested raw stats and any
+    ``extra`` raw columns.
     """
     needed = {"pts", "fg3m", "reb", "ast", "stl", "blk", "tov"} | set(stats or [])
     cols = ["game_id", "team_id", "player_id", "player_name", "start_position", "min"]
     cols += [c for c in (extra or []) if c not in cols]
     base = player_rows(trad.select(*cols, *sorted(needed - set(cols))))
     rows = with_header(base, game_dimension(headers))
-    return (rows.where(counts_for_modelling("game_type"))
-            .withColumn("seconds_played", seconds_played("min"))
+    if modelling_only:
+        rows = rows.where(counts_for_modelling("game_type"))
+    return (rows.withColumn("seconds_played", seconds_played("min"))
             .withColumn("fp", fantasy_points())
             .withColumn("is_starter", is_starter("start_position")))
 
 
 def played_player_games(trad: DataFrame, headers: DataFrame, min_seconds: int = 0,
-                        stats: list[str] | None = None) -> DataFrame:
-    """Played player games: distinct keys with a header, modelling types, seconds > min_seconds."""
-    return player_games(trad, headers, stats).where(F.col("seconds_played") > min_seconds)
+                        stats: list[str] | None = None, extra: list[str] | None = None,
+                        modelling_only: bool = True) -> DataFrame:
+    """Played player games: distinct keys with a header, seconds > min_seconds.
+
+    With ``modelling_only`` (the default) only game types that count for
+    modelling are kept.
+    """
+    rows = player_games(trad, headers, stats, extra, modelling_only)
+    return rows.where(F.col("seconds_played") > min_seconds)
 
 
 def team_games(trad: DataFrame, headers: DataFrame, adv: DataFrame | None = None,

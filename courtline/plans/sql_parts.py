@@ -39,3 +39,29 @@ played as (
   from pbt p join one_header h using (game_id)
   where substr(game_id, 1, 3) not in ('001', '003')
     and ({SECONDS.replace('min', 'p.min')}) > 0)"""
+
+# Played player games of any game type: key-distinct rows with a header, seconds > 0.
+PLAYED_ANY = f"""{PLAYER_ROWS},
+{ONE_HEADER},
+played_any as (
+  select p.*, cast(substr(h.game_date_est, 1, 10) as date) as game_date,
+         cast(h.season as int) as season_id, {FP.replace('pts', 'p.pts')} as fp
+  from pbt p join one_header h using (game_id)
+  where ({SECONDS.replace('min', 'p.min')}) > 0)"""
+
+# Position eligibility flags of a salary row.
+FLAGS = """contains(roster_position, 'G') as is_g, contains(roster_position, 'F') as is_f,
+  contains(roster_position, 'PG') as is_pg, contains(roster_position, 'SG') as is_sg,
+  contains(roster_position, 'SF') as is_sf, contains(roster_position, 'PF') as is_pf,
+  contains(roster_position, 'C') as is_c"""
+
+
+def sql_file(name: str) -> str:
+    """A SQL fragment stored beside this module in ``sql/``."""
+    import os
+    with open(os.path.join(os.path.dirname(__file__), "sql", f"{name}.sql")) as f:
+        return f.read().strip()
+
+
+# Starters and ruled-out players of each slate's latest lineup page (CTE ``statuses``).
+LINEUP_STATUS = sql_file("lineup_status")

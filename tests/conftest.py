@@ -30,3 +30,8 @@ def small_root():
 @pytest.fixture(scope="session")
 def mid_root():
     return data_root("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def big_root():
+    return data_root("sf0.1")
