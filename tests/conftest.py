@@ -14,9 +14,7 @@ def data_root(scale: str) -> str:
 def spark():
     session = build_session("local[4]", "courtline-tests", shuffle_partitions=4)
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="courtline-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="courtline-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
