@@ -18,8 +18,20 @@ from courtline.sources.schemas import ADV_STATS, TRAD_STATS
 
 
 def dedupe_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key; exact repeats collapse, and differing copies keep one of them."""
-    return df.dropDuplicates(keys)
+    """One row per key, the same on every run.
+
+    Exact repeats collapse. When copies of a key differ, the copy with the
+    most non-null values wins, then the greatest values in column order, so
+    a fetch that lost its minutes never hides a complete one and reruns and
+    retries give the same table. Deduplicate whole raw rows, then project,
+    so every job picks the same copy.
+    """
+    others = [c for c in df.columns if c not in keys]
+    if not others:
+        return df.dropDuplicates(keys)
+    filled = sum(F.col(c).isNotNull().cast("int") for c in others)
+    best = F.max(F.struct(filled.alias("_filled"), *[F.col(c) for c in others])).alias("_best")
+    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in others])
 
 
 def player_rows(trad: DataFrame) -> DataFrame:
@@ -45,7 +57,7 @@ def player_games(trad: DataFrame, headers: DataFrame, stats: list[str] | None =
     needed = {"pts", "fg3m", "reb", "ast", "stl", "blk", "tov"} | set(stats or [])
     cols = ["game_id", "team_id", "player_id", "player_name", "start_position", "min"]
     cols += [c for c in (extra or []) if c not in cols]
-    base = player_rows(trad.select(*cols, *sorted(needed - set(cols))))
+    base = player_rows(trad).select(*cols, *sorted(needed - set(cols)))
     rows = with_header(base, game_dimension(headers))
     if modelling_only:
         rows = rows.where(counts_for_modelling("game_type"))
@@ -70,12 +82,12 @@ def team_games(trad: DataFrame, headers: DataFrame, adv: DataFrame | None = None
                stats: list[str] | None = None) -> DataFrame:
     """Distinct team games with a header and a modelling game type, with team fp."""
     needed = {"pts", "fg3m", "reb", "ast", "stl", "blk", "tov"} | set(stats or [])
-    base = dedupe_by_key(trad.select("game_id", "team_id", "min", *sorted(needed & set(TRAD_STATS)))
-                         .repartition("game_id"), ["game_id", "team_id"])
+    base = dedupe_by_key(trad.repartition("game_id"), ["game_id", "team_id"]).select(
+        "game_id", "team_id", "min", *sorted(needed & set(TRAD_STATS)))
     rows = with_header(base, game_dimension(headers)).where(counts_for_modelling("game_type"))
     if adv is not None:
         adv_cols = sorted(needed & set(ADV_STATS))
-        adv_one = dedupe_by_key(adv.select("game_id", "team_id", *adv_cols), ["game_id", "team_id"])
+        adv_one = dedupe_by_key(adv, ["game_id", "team_id"]).select("game_id", "team_id", *adv_cols)
         rows = rows.join(adv_one, ["game_id", "team_id"], "left")
     return (rows.withColumn("seconds_played", seconds_played("min"))
             .withColumn("fp", fantasy_points()))
@@ -89,9 +101,8 @@ def player_game_box(trad: DataFrame, adv: DataFrame, info: DataFrame,
     and all-star games are dropped.
     """
     base = player_rows(trad)
-    adv_cols = adv.select("game_id", "player_id", "team_id",
-                          F.col("min").alias("min_adv"), *ADV_STATS)
-    adv_one = dedupe_by_key(adv_cols, ["game_id", "player_id", "team_id"])
+    adv_one = dedupe_by_key(adv, ["game_id", "player_id", "team_id"]).select(
+        "game_id", "player_id", "team_id", F.col("min").alias("min_adv"), *ADV_STATS)
     prof = (info.select(F.col("person_id").alias("player_id"), "height", "position")
             .dropDuplicates(["player_id"]))
     games = game_dimension(headers)
@@ -114,7 +125,7 @@ def player_game_box(trad: DataFrame, adv: DataFrame, info: DataFrame,
 def team_game_box(trad: DataFrame, adv: DataFrame, headers: DataFrame) -> DataFrame:
     """Full team box score per game with ratings, side, type and season."""
     base = dedupe_by_key(trad.repartition("game_id"), ["game_id", "team_id"])
-    adv_one = dedupe_by_key(adv.select("game_id", "team_id", *ADV_STATS), ["game_id", "team_id"])
+    adv_one = dedupe_by_key(adv, ["game_id", "team_id"]).select("game_id", "team_id", *ADV_STATS)
     games = game_dimension(headers)
     rows = (with_header(base, games, "left")
             .join(adv_one, ["game_id", "team_id"], "left")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.text import position_flags
+from courtline.operators.boxscores import dedupe_by_key
 
 # HTML character references decoded in player names, '&amp;' last so that an
 # escaped reference is not decoded twice.
@@ -83,8 +84,8 @@ def lineup_statuses(pages: DataFrame) -> DataFrame:
 
 def active_roster(roster: DataFrame, statuses: DataFrame) -> DataFrame:
     """Distinct roster rows without ruled-out players, with a starter flag from the page."""
-    rows = roster.select("slate_date", "team_id", "player_id", "player").dropDuplicates(
-        ["slate_date", "team_id", "player_id"])
+    rows = dedupe_by_key(roster.select("slate_date", "team_id", "player_id", "player"),
+                         ["slate_date", "team_id", "player_id"])
     out = statuses.where(F.col("status") == "out").select("slate_date", F.col("player_name").alias("player"))
     starters = (statuses.where(F.col("status") == "starter")
                 .select("slate_date", F.col("player_name").alias("player")).distinct()

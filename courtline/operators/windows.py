@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 ORDER = ["game_date", "game_id"]
 PLAYER_SERIES = ["player_id", "player_name", "season_id"]
 TEAM_SERIES = ["team_id", "season_id"]
+# Team rows paired with an opponent are unique by (game, team, opponent); the
+# opponent breaks ties when a game carries more than two team rows.
+TEAM_ORDER = ["game_date", "game_id", "team_id_opposing"]
 
 
 def series_window(keys: list[str], order: list[str] | None = None):
@@ -29,9 +32,10 @@ def lag_value(col: str, keys: list[str]) -> Column:
     return F.lag(col).over(series_window(keys))
 
 
-def trailing_mean(col: str, keys: list[str], n: int, include_current: bool = True) -> Column:
+def trailing_mean(col: str, keys: list[str], n: int, include_current: bool = True,
+                  order: list[str] | None = None) -> Column:
     """Mean of non-null values over the current row (optional) and up to n-1 (or n) earlier rows."""
-    w = series_window(keys)
+    w = series_window(keys, order)
     frame = w.rowsBetween(-(n - 1), 0) if include_current else w.rowsBetween(-n, -1)
     return F.avg(col).over(frame)
 
@@ -67,7 +71,7 @@ def with_rolling_stats(df: DataFrame, cols: list[str], keys: list[str], n: int =
 
 
 def daily_calendar(df: DataFrame, keys: list[str], value_cols: list[str],
-                   date_col: str = "game_date") -> DataFrame:
+                   date_col: str = "game_date", order: list[str] | None = None) -> DataFrame:
     """A row per day from each series' first to last game, values carried forward.
 
     Each game row is valid from its date to the day before the series' next
@@ -76,7 +80,7 @@ def daily_calendar(df: DataFrame, keys: list[str], value_cols: list[str],
     the carried values and the next date; ``explode(sequence())`` then emits
     the days, so only keys and carried values are multiplied out.
     """
-    w = series_window(keys)
+    w = series_window(keys, order)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     carried = [F.last(c, ignorenulls=True).over(upto).alias(c) for c in value_cols]
     marked = df.select(*keys, date_col, *carried,

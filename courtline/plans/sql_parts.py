@@ -24,10 +24,24 @@ SECONDS = """case when min is null then 0
 
 FP = "(pts + 0.5 * fg3m + 1.25 * reb + 1.5 * ast + 2 * stl + 2 * blk - 0.5 * tov)"
 
-# Distinct (game_id, player_id) of the player box score, any copy.
-PLAYER_ROWS = """pbt as (
-  select * from (select *, row_number() over (partition by game_id, player_id) as rn_
-                 from player_box_trad) where rn_ = 1)"""
+
+
+def one_copy(table: str, keys: list[str]) -> str:
+    """One row per key: the copy with most non-null values, then the greatest values in order.
+
+    Written out from the table's declared columns, independently of the Spark
+    aggregate that does the same.
+    """
+    from courtline.sources.schemas import RAW_TABLES
+    others = [c for c in RAW_TABLES[table].fieldNames() if c not in keys]
+    filled = " + ".join(f"(case when {c} is not null then 1 else 0 end)" for c in others)
+    order = ", ".join([f"({filled}) desc"] + [f"{c} desc nulls last" for c in others])
+    return (f"(select * exclude (rn_c) from (select *, row_number() over (partition by "
+            f"{', '.join(keys)} order by {order}) as rn_c from {table}) where rn_c = 1)")
+
+
+# Distinct (game_id, player_id) of the player box score, one chosen copy.
+PLAYER_ROWS = f"""pbt as {one_copy('player_box_trad', ['game_id', 'player_id'])}"""
 
 # Played player games: key-distinct rows with a header, modelling types, seconds > 0.
 PLAYED = f"""{PLAYER_ROWS},

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from courtline.config import ensure_checkpoint_dir
 from courtline.functions.box import game_date
+from courtline.operators.boxscores import dedupe_by_key
 
 GAME_COLUMNS = ["game_id", "game_date", "season_id", "home_team_id", "visitor_team_id",
                 "live_period", "fetched_at"]
@@ -64,27 +65,31 @@ def store_completed_games(spark: SparkSession, source: str, schema: StructType,
 
 
 def upsert_box_scores(spark: SparkSession, source: str, schema: StructType, table: str,
-                      checkpoint: str, keys: list[str], columns: list[str], buckets: int = 16,
+                      checkpoint: str, keys: list[str], buckets: int = 16,
                       files_per_batch: int = 1) -> None:
     """Keep one current row per key in ``table`` from box-score files landing in ``source``.
 
-    The table is partitioned by a hash bucket of the first key. Each batch is
-    deduplicated by key, merged with the rows of the buckets it touches (its
-    rows replace stored rows of the same key) and those buckets alone are
-    rewritten with dynamic partition overwrite. The merged rows are
-    checkpointed first, because a job cannot overwrite what it reads.
+    The table holds whole rows, partitioned by a hash bucket of the first key.
+    Each batch is merged with the stored rows of the buckets it touches, and
+    the merge keeps, per key, the copy chosen by ``dedupe_by_key`` (most
+    values present, then greatest values). That choice does not depend on the
+    order in which copies arrive, so replays, restarts and late copies all
+    end in the same table. Only the touched buckets are rewritten (dynamic
+    partition overwrite); the merged rows are checkpointed first, because a
+    job cannot overwrite what it reads.
     """
     ensure_checkpoint_dir(spark)
     bucket = F.pmod(F.xxhash64(F.col(keys[0])), F.lit(buckets)).cast("int")
+    columns = schema.fieldNames()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.select(*columns).dropDuplicates(keys).withColumn("bucket", bucket)
+        fresh = batch.select(*columns).withColumn("bucket", bucket)
         if _table_exists(spark, table):
             touched = fresh.select("bucket").distinct()
-            current = (spark.read.parquet(table).join(touched, "bucket", "left_semi")
-                       .join(fresh.select(*keys), keys, "left_anti"))
-            fresh = current.unionByName(fresh).checkpoint()
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            current = spark.read.parquet(table).join(touched, "bucket", "left_semi")
+            fresh = current.select(*columns, "bucket").unionByName(fresh)
+        merged = dedupe_by_key(fresh, keys).checkpoint()
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(table))
 
     query = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
