@@ -49,3 +49,26 @@ def test_odd_tables_keep_every_key_once(spark):
     df = jobs.player_game_box(spark, root)
     assert df.count() == df.select("game_id", "player_id").distinct().count()
     assert df.where(F.col("season_id").isNull()).count() > 0
+
+
+def test_repeated_keys_keep_the_fullest_copy_every_time(spark):
+    from courtline.operators.boxscores import dedupe_by_key
+    # Made-up rows for the test: one key fetched three times, one fetch lost its minutes.
+    rows = [("g1", 1, None, 10.0), ("g1", 1, "30:00", 12.0), ("g1", 1, "30:00", 12.0),
+            ("g1", 2, "12:00", 3.0), ("g2", 1, "20:00", 5.0), ("g2", 1, "20:00", 7.0)]
+    df = spark.createDataFrame(rows, "game_id string, player_id long, min string, pts double")
+    for parts in (1, 3):
+        got = {(r.game_id, r.player_id): (r.min, r.pts)
+               for r in dedupe_by_key(df.repartition(parts), ["game_id", "player_id"]).collect()}
+        assert got == {("g1", 1): ("30:00", 12.0), ("g1", 2): ("12:00", 3.0), ("g2", 1): ("20:00", 7.0)}
+
+
+def test_box_jobs_on_dirty_tables_match_reference_sql(spark):
+    import os
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(odd):
+        return
+    for job, sql in [(jobs.player_game_box, jobs.PLAYER_GAME_BOX_SQL),
+                     (jobs.team_game_points, jobs.TEAM_GAME_POINTS_SQL),
+                     (jobs.fantasy_points, jobs.FANTASY_POINTS_SQL)]:
+        assert_matches(job(spark, odd), odd, sql)
