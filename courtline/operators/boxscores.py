@@ -1,9 +1,9 @@
 """Box-score assembly: deduplicated, typed and classified player and team games.
 
-Every step that touches the large player tables is keyed by ``game_id`` first:
-the raw rows are hash-partitioned on ``game_id`` once, and the key
-deduplication and the join to the game dimension both reuse that partitioning,
-so the fact rows cross the network once before the per-player windows.
+Repeated copies are collapsed by an aggregate whose partial step runs before
+the shuffle, so even a key with a great many copies sends one row per task
+across the network. The join to the game dimension is by ``game_id``: Spark
+broadcasts the dimension when it is small and sort-merge joins it otherwise.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def dedupe_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def player_rows(trad: DataFrame) -> DataFrame:
     """Distinct (game_id, player_id) rows of the traditional player box score."""
-    return dedupe_by_key(trad.repartition("game_id"), ["game_id", "player_id"])
+    return dedupe_by_key(trad, ["game_id", "player_id"])
 
 
 def with_header(rows: DataFrame, games: DataFrame, how: str = "inner") -> DataFrame:
@@ -82,7 +82,7 @@ def team_games(trad: DataFrame, headers: DataFrame, adv: DataFrame | None = None
                stats: list[str] | None = None) -> DataFrame:
     """Distinct team games with a header and a modelling game type, with team fp."""
     needed = {"pts", "fg3m", "reb", "ast", "stl", "blk", "tov"} | set(stats or [])
-    base = dedupe_by_key(trad.repartition("game_id"), ["game_id", "team_id"]).select(
+    base = dedupe_by_key(trad, ["game_id", "team_id"]).select(
         "game_id", "team_id", "min", *sorted(needed & set(TRAD_STATS)))
     rows = with_header(base, game_dimension(headers)).where(counts_for_modelling("game_type"))
     if adv is not None:
@@ -124,7 +124,7 @@ def player_game_box(trad: DataFrame, adv: DataFrame, info: DataFrame,
 
 def team_game_box(trad: DataFrame, adv: DataFrame, headers: DataFrame) -> DataFrame:
     """Full team box score per game with ratings, side, type and season."""
-    base = dedupe_by_key(trad.repartition("game_id"), ["game_id", "team_id"])
+    base = dedupe_by_key(trad, ["game_id", "team_id"])
     adv_one = dedupe_by_key(adv, ["game_id", "team_id"]).select("game_id", "team_id", *ADV_STATS)
     games = game_dimension(headers)
     rows = (with_header(base, games, "left")
