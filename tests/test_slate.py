@@ -57,3 +57,8 @@ def test_as_of_is_strictly_before(spark):
            ops.latest_before(probes, events, "player_id", "slate_date", "d", ["gid"],
                              ["gid", "v"]).collect()}
     assert got == {1: ("g1", 1.0), 2: (None, None)}
+
+
+def test_backtest_matches_reference_sql(spark, big_root):
+    assert_matches(slate.slate_prediction_backtest(spark, big_root), big_root,
+                   slate.SLATE_PREDICTION_BACKTEST_SQL)
