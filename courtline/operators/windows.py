@@ -32,6 +32,20 @@ def lag_value(col: str, keys: list[str]) -> Column:
     return F.lag(col).over(series_window(keys))
 
 
+def with_trailing_means(df: DataFrame, cols: dict[str, str], keys: list[str], n: int,
+                        include_current: bool = True, order: list[str] | None = None) -> DataFrame:
+    """Add ``{name: mean of col}`` over the current row (optional) and earlier rows, bucketed.
+
+    For series that can be huge (teams): runs through :func:`bounded_windows`.
+    """
+    lo, hi = (-(n - 1), 0) if include_current else (-n, -1)
+
+    def build(w):
+        frame = w.rowsBetween(lo, hi)
+        return {name: F.avg(col).over(frame) for name, col in cols.items()}
+    return bounded_windows(df, keys, order or ORDER, -lo, build)
+
+
 def trailing_mean(col: str, keys: list[str], n: int, include_current: bool = True,
                   order: list[str] | None = None) -> Column:
     """Mean of non-null values over the current row (optional) and up to n-1 (or n) earlier rows."""
@@ -49,9 +63,9 @@ def strict_trailing_mean(col: str, keys: list[str], n: int) -> Column:
 ROLLING_SUFFIXES = ["lagged", "min", "max", "mean", "std", "sum"]
 
 
-def rolling_stats(col: str, keys: list[str], n: int = 20) -> dict[str, Column]:
+def rolling_stats(col: str, keys: list[str], n: int = 20, window=None) -> dict[str, Column]:
     """Lag and min, max, mean, sample std and sum of the n preceding rows, nulls ignored."""
-    w = series_window(keys)
+    w = window if window is not None else series_window(keys)
     frame = w.rowsBetween(-n, -1)
     return {
         "lagged": F.lag(col).over(w),
@@ -64,10 +78,17 @@ def rolling_stats(col: str, keys: list[str], n: int = 20) -> dict[str, Column]:
 
 
 def with_rolling_stats(df: DataFrame, cols: list[str], keys: list[str], n: int = 20,
-                       name=lambda c, s: f"{c}_{s}") -> DataFrame:
-    """Add all rolling columns in one projection so they share a single sort and Window."""
-    new = [expr.alias(name(c, s)) for c in cols for s, expr in rolling_stats(c, keys, n).items()]
-    return df.select("*", *new)
+                       name=lambda c, s: f"{c}_{s}", hot_series: bool = False) -> DataFrame:
+    """Add all rolling columns in one projection so they share a single sort and Window.
+
+    With ``hot_series`` the series are cut into bounded buckets first (see
+    :func:`bounded_windows`).
+    """
+    def build(w):
+        return {name(c, s): expr for c in cols for s, expr in rolling_stats(c, keys, n, w).items()}
+    if hot_series:
+        return bounded_windows(df, keys, ORDER, n, build)
+    return df.select("*", *[expr.alias(n_) for n_, expr in build(series_window(keys)).items()])
 
 
 def daily_calendar(df: DataFrame, keys: list[str], value_cols: list[str],
@@ -107,3 +128,61 @@ def average_rank(df: DataFrame, by: list[str], value: str, descending: bool = Tr
     ranked = counts.select(*by, value, (F.sum("_n").over(w) - (F.col("_n") - 1) / 2.0)
                            .cast("double").alias(name))
     return present.join(ranked, [*by, value], "inner")
+
+
+def positions(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
+    """Number rows 0..n-1 by ``order`` (unique) without a single-partition window.
+
+    The rows are range-partitioned and sorted, so even one key holding a third
+    of all rows is spread over many tasks. Each row takes its index within its
+    partition from ``monotonically_increasing_id``, and the per-partition
+    counts (one row per partition) give the offsets, joined back with a
+    broadcast. The sorted frame is checkpointed so the counts and the indices
+    come from one execution.
+    """
+    from courtline.config import ensure_checkpoint_dir
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    ranged = ranged.select("*", F.shiftright("_mid", 33).alias("_part"),
+                           F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)).alias("_idx")).checkpoint()
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
+    offsets = counts.select("_part", (F.sum("_cnt").over(Window.orderBy("_part")) - F.col("_cnt"))
+                            .alias("_offset"))
+    return (ranged.join(F.broadcast(offsets), "_part")
+            .withColumn("position", (F.col("_offset") + F.col("_idx")).cast("bigint"))
+            .drop("_mid", "_part", "_idx", "_offset"))
+
+
+BUCKET_ROWS = 4096
+
+
+def bounded_windows(df: DataFrame, keys: list[str], order: list[str], lookback: int, build,
+                    bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Window columns whose frames reach at most ``lookback`` rows back, safe for huge series.
+
+    A plain window puts a whole series (say one team that plays a fifth of
+    all games) in one task. Here every row gets its position in its series
+    (global numbering by range partitioning, minus the series' first
+    position), the series is cut into buckets of ``bucket_rows`` rows, and
+    the last ``lookback`` rows of each bucket are copied into the next bucket
+    as a halo. Windows then run per (series, bucket), which is bounded,
+    and halo rows are dropped. ``build(window)`` returns a dict of named
+    columns over the given window spec (ordered by position); frames must not
+    reach further back than ``lookback`` rows nor look ahead.
+    """
+    size = max(bucket_rows, lookback + 1)
+    numbered = positions(df, [*keys, *order])
+    starts = numbered.groupBy(*keys).agg(F.min("position").alias("_start"))
+    rel = (numbered.join(starts, keys)
+           .withColumn("_pos", F.col("position") - F.col("_start")).drop("position", "_start"))
+    bucket = F.floor(F.col("_pos") / size)
+    own = rel.withColumn("_bucket", bucket).withColumn("_halo", F.lit(False))
+    halo = (rel.where(F.col("_pos") % size >= size - lookback)
+            .withColumn("_bucket", bucket + 1).withColumn("_halo", F.lit(True)))
+    w = Window.partitionBy(*keys, "_bucket").orderBy("_pos")
+    cols = build(w)
+    out = own.unionByName(halo).select("*", *[c.alias(n) for n, c in cols.items()])
+    return out.where(~F.col("_halo")).drop("_bucket", "_halo", "_pos")
