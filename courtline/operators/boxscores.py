@@ -34,6 +34,24 @@ def dedupe_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in others])
 
 
+# Known bad player box-score rows, as (game_id, player_id): a row the stats
+# service lists for a player who was not in that game.
+KNOWN_BAD_ROWS = [("0020700367", 1890)]
+
+
+def corrections_table(spark, rows: list[tuple[str, int]] = KNOWN_BAD_ROWS) -> DataFrame:
+    return spark.createDataFrame(rows, "game_id string, player_id long")
+
+
+def exclude_records(df: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Drop rows listed in a corrections table (matched on its columns) with an anti join.
+
+    The corrections list is a hand-kept table of a few rows, so it is
+    broadcast.
+    """
+    return df.join(F.broadcast(corrections), corrections.columns, "left_anti")
+
+
 def player_rows(trad: DataFrame) -> DataFrame:
     """Distinct (game_id, player_id) rows of the traditional player box score."""
     return dedupe_by_key(trad, ["game_id", "player_id"])

@@ -41,3 +41,14 @@ class Tables:
         if name in RAW_TABLES:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def scan_snapshot(spark: SparkSession, path: str, run_date, schema=None) -> DataFrame:
+    """One dated snapshot of a table written with ``sinks.write_snapshot``.
+
+    The filter on the ``run_date`` partition column prunes every other
+    date's folder, so only that snapshot's files are read.
+    """
+    from pyspark.sql import functions as F
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path).where(F.col("run_date") == F.lit(run_date).cast("date"))

@@ -72,3 +72,12 @@ def test_box_jobs_on_dirty_tables_match_reference_sql(spark):
                      (jobs.team_game_points, jobs.TEAM_GAME_POINTS_SQL),
                      (jobs.fantasy_points, jobs.FANTASY_POINTS_SQL)]:
         assert_matches(job(spark, odd), odd, sql)
+
+
+def test_known_bad_rows_are_excluded(spark):
+    from courtline.operators.boxscores import corrections_table, exclude_records
+    # Made-up rows for the test; the first is the listed bad row.
+    df = spark.createDataFrame([("0020700367", 1890, 1.0), ("0020700367", 7, 2.0), ("1", 1890, 3.0)],
+                               "game_id string, player_id long, pts double")
+    kept = {(r.game_id, r.player_id) for r in exclude_records(df, corrections_table(spark)).collect()}
+    assert kept == {("0020700367", 7), ("1", 1890)}
