@@ -130,8 +130,9 @@ def average_rank(df: DataFrame, by: list[str], value: str, descending: bool = Tr
     return present.join(ranked, [*by, value], "inner")
 
 
-def positions(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
-    """Number rows 0..n-1 by ``order`` (unique) without a single-partition window.
+def positions(df: DataFrame, order: list[str], partitions: int | None = None,
+              name: str = "position") -> DataFrame:
+    """Number rows 0..n-1 by ``order`` (unique) into column ``name``, without a single-partition window.
 
     The rows are range-partitioned and sorted, so even one key holding a third
     of all rows is spread over many tasks. Each row takes its index within its
@@ -152,7 +153,7 @@ def positions(df: DataFrame, order: list[str], partitions: int | None = None) ->
     offsets = counts.select("_part", (F.sum("_cnt").over(Window.orderBy("_part")) - F.col("_cnt"))
                             .alias("_offset"))
     return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn("position", (F.col("_offset") + F.col("_idx")).cast("bigint"))
+            .withColumn(name, (F.col("_offset") + F.col("_idx")).cast("bigint"))
             .drop("_mid", "_part", "_idx", "_offset"))
 
 
@@ -174,10 +175,10 @@ def bounded_windows(df: DataFrame, keys: list[str], order: list[str], lookback:
     reach further back than ``lookback`` rows nor look ahead.
     """
     size = max(bucket_rows, lookback + 1)
-    numbered = positions(df, [*keys, *order])
-    starts = numbered.groupBy(*keys).agg(F.min("position").alias("_start"))
+    numbered = positions(df, [*keys, *order], name="_global_pos")
+    starts = numbered.groupBy(*keys).agg(F.min("_global_pos").alias("_start"))
     rel = (numbered.join(starts, keys)
-           .withColumn("_pos", F.col("position") - F.col("_start")).drop("position", "_start"))
+           .withColumn("_pos", F.col("_global_pos") - F.col("_start")).drop("_global_pos", "_start"))
     bucket = F.floor(F.col("_pos") / size)
     own = rel.withColumn("_bucket", bucket).withColumn("_halo", F.lit(False))
     halo = (rel.where(F.col("_pos") % size >= size - lookback)
