@@ -92,7 +92,8 @@ def with_rolling_stats(df: DataFrame, cols: list[str], keys: list[str], n: int =
 
 
 def daily_calendar(df: DataFrame, keys: list[str], value_cols: list[str],
-                   date_col: str = "game_date", order: list[str] | None = None) -> DataFrame:
+                   date_col: str = "game_date", order: list[str] | None = None,
+                   hot_series: bool = False) -> DataFrame:
     """A row per day from each series' first to last game, values carried forward.
 
     Each game row is valid from its date to the day before the series' next
@@ -101,11 +102,14 @@ def daily_calendar(df: DataFrame, keys: list[str], value_cols: list[str],
     the carried values and the next date; ``explode(sequence())`` then emits
     the days, so only keys and carried values are multiplied out.
     """
-    w = series_window(keys, order)
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    carried = [F.last(c, ignorenulls=True).over(upto).alias(c) for c in value_cols]
-    marked = df.select(*keys, date_col, *carried,
-                       F.lead(date_col).over(w).alias("_next_date"))
+    if hot_series:
+        marked = _carried_bucketed(df, keys, value_cols, date_col, order or ORDER)
+    else:
+        w = series_window(keys, order)
+        upto = w.rowsBetween(Window.unboundedPreceding, 0)
+        carried = [F.last(c, ignorenulls=True).over(upto).alias(c) for c in value_cols]
+        marked = df.select(*keys, date_col, *carried,
+                           F.lead(date_col).over(w).alias("_next_date"))
     last_of_day = marked.where(F.col("_next_date").isNull()
                                | (F.col("_next_date") > F.col(date_col)))
     until = F.coalesce(F.date_sub("_next_date", 1), F.col(date_col))
@@ -187,3 +191,42 @@ def bounded_windows(df: DataFrame, keys: list[str], order: list[str], lookback:
     cols = build(w)
     out = own.unionByName(halo).select("*", *[c.alias(n) for n, c in cols.items()])
     return out.where(~F.col("_halo")).drop("_bucket", "_halo", "_pos")
+
+
+def _carried_bucketed(df: DataFrame, keys: list[str], value_cols: list[str], date_col: str,
+                      order: list[str], bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Carried-forward values and the next row's date without a window over a whole series.
+
+    Rows get their position in the series (as in :func:`bounded_windows`)
+    and a bucket. For each value, the position of the last non-null value up
+    to a row is the running max within the bucket, or else the greatest such
+    position of earlier buckets, taken from a per-bucket summary (one row per
+    bucket). The value itself and the next row's date are then looked up by
+    equi-joins on (series, position). Equal to the plain carry-forward.
+    """
+    from courtline.config import ensure_checkpoint_dir
+    ensure_checkpoint_dir(df.sparkSession)
+    numbered = positions(df.select(*keys, *order, *[c for c in [date_col, *value_cols]
+                                                    if c not in order]),
+                         [*keys, *order], name="_global_pos")
+    starts = numbered.groupBy(*keys).agg(F.min("_global_pos").alias("_start"))
+    rel = (numbered.join(starts, keys)
+           .withColumn("_pos", F.col("_global_pos") - F.col("_start"))
+           .withColumn("_bucket", F.floor(F.col("_pos") / bucket_rows))
+           .drop("_global_pos", "_start")).checkpoint()
+    nxt = rel.select(*keys, (F.col("_pos") - 1).alias("_pos"), F.col(date_col).alias("_next_date"))
+    out = rel.select(*keys, "_pos", "_bucket", date_col).join(nxt, [*keys, "_pos"], "left")
+    inside = Window.partitionBy(*keys, "_bucket").orderBy("_pos").rowsBetween(
+        Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    for c in value_cols:
+        present = F.when(F.col(c).isNotNull(), F.col("_pos"))
+        within = rel.select(*keys, "_pos", "_bucket", F.max(present).over(inside).alias("_in"))
+        summary = rel.groupBy(*keys, "_bucket").agg(F.max(present).alias("_last"))
+        carry = summary.select(*keys, "_bucket", F.max("_last").over(earlier).alias("_carry"))
+        source = (within.join(carry, [*keys, "_bucket"], "left")
+                  .select(*keys, "_pos", F.coalesce("_in", "_carry").alias("_src")))
+        values = rel.select(*keys, F.col("_pos").alias("_src"), F.col(c))
+        found = source.join(values, [*keys, "_src"], "left").select(*keys, "_pos", c)
+        out = out.join(found, [*keys, "_pos"], "left")
+    return out.select(*keys, date_col, *value_cols, "_next_date")

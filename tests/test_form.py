@@ -74,3 +74,28 @@ def test_form_crosses_seasons_but_mean_does_not(spark):
     df = _series(spark, [10, 20, 30, 40], season=[1, 1, 2, 2]).withColumnRenamed("x", "fp")
     got = [r.form for r in form.with_player_form(df).orderBy("game_id").collect()]
     assert got == [None, 10, 20, 25]
+
+
+def test_bucketed_calendar_equals_plain_calendar(spark):
+    from pyspark.sql import functions as F
+    df = spark.range(400).select(
+        (F.col("id") % 2).alias("team_id"), F.lit(1).alias("season_id"),
+        F.date_add(F.lit("2020-01-01"), (F.col("id") / 3).cast("int")).alias("game_date"),
+        F.col("id").cast("string").alias("game_id"),
+        F.when((F.col("id") % 7 == 0) | (F.col("id").between(100, 180)), None)
+        .otherwise(F.col("id") * 1.5).alias("a"),
+        F.when(F.col("id") % 5 == 0, None).otherwise(F.col("id") * 0.5).alias("b"))
+    plain = win.daily_calendar(df, win.TEAM_SERIES, ["a", "b"])
+    marked = win._carried_bucketed(df, win.TEAM_SERIES, ["a", "b"], "game_date", win.ORDER,
+                                   bucket_rows=16)
+    bucketed_days = win.daily_calendar(df, win.TEAM_SERIES, ["a", "b"], hot_series=True)
+    key = ["team_id", "season_id", "calendar_date"]
+    assert sorted(map(tuple, plain.select(*key, "a", "b").collect())) == \
+        sorted(map(tuple, bucketed_days.select(*key, "a", "b").collect()))
+    w = win.series_window(win.TEAM_SERIES)
+    upto = w.rowsBetween(win.Window.unboundedPreceding, 0)
+    reference = df.select(*win.TEAM_SERIES, "game_date", F.last("a", ignorenulls=True).over(upto).alias("a"),
+                          F.last("b", ignorenulls=True).over(upto).alias("b"),
+                          F.lead("game_date").over(w).alias("_next_date"))
+    assert sorted(map(repr, map(tuple, reference.collect()))) == \
+        sorted(map(repr, map(tuple, marked.collect())))
