@@ -140,7 +140,8 @@ def slate_schedule(slate_dates: DataFrame, games: DataFrame, teams: DataFrame) -
 
 
 def latest_before(probes: DataFrame, events: DataFrame, key: str, probe_date: str,
-                  event_date: str, event_order: list[str], carried: list[str]) -> DataFrame:
+                  event_date: str, event_order: list[str], carried: list[str],
+                  hot_series: bool = False, bucket_rows: int | None = None) -> DataFrame:
     """As-of lookup: for each probe row, the latest event of its key dated strictly before it.
 
     Probes and events are unioned and sorted once per key by date, with a
@@ -162,9 +163,18 @@ def latest_before(probes: DataFrame, events: DataFrame, key: str, probe_date: st
                       *[F.col(c).alias(f"_o_{c}") for c in event_order],
                       F.lit(None).cast(probe_type).alias("_probe"),
                       F.struct(*carried).alias("_ev"))
-    w = (Window.partitionBy("_k").orderBy("_t", "_kind", *[f"_o_{c}" for c in event_order])
-         .rowsBetween(Window.unboundedPreceding, 0))
-    both = p.unionByName(e).withColumn("_last", F.last("_ev", ignorenulls=True).over(w))
+    order = ["_t", "_kind", *[f"_o_{c}" for c in event_order]]
+    if hot_series:
+        # Keys such as teams can hold a large share of the events: carry the
+        # last event forward bucket by bucket instead of over the whole key.
+        from courtline.operators.windows import BUCKET_ROWS, _carried_bucketed
+        ordered = p.unionByName(e).withColumn("_tie", F.xxhash64("_probe", "_ev"))
+        both = _carried_bucketed(ordered, ["_k"], ["_ev"], "_t", [*order, "_tie"],
+                                 bucket_rows or BUCKET_ROWS, keep=["_probe"]
+                                 ).withColumnRenamed("_ev", "_last")
+    else:
+        w = Window.partitionBy("_k").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        both = p.unionByName(e).withColumn("_last", F.last("_ev", ignorenulls=True).over(w))
     return both.where(F.col("_kind") == 0).select(
         *[F.col(f"_probe.{c}").alias(c) for c in probe_cols],
         *[F.col(f"_last.{c}").alias(c) for c in carried])

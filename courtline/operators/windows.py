@@ -194,7 +194,8 @@ def bounded_windows(df: DataFrame, keys: list[str], order: list[str], lookback:
 
 
 def _carried_bucketed(df: DataFrame, keys: list[str], value_cols: list[str], date_col: str,
-                      order: list[str], bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+                      order: list[str], bucket_rows: int = BUCKET_ROWS,
+                      keep: list[str] = ()) -> DataFrame:
     """Carried-forward values and the next row's date without a window over a whole series.
 
     Rows get their position in the series (as in :func:`bounded_windows`)
@@ -206,16 +207,16 @@ def _carried_bucketed(df: DataFrame, keys: list[str], value_cols: list[str], dat
     """
     from courtline.config import ensure_checkpoint_dir
     ensure_checkpoint_dir(df.sparkSession)
-    numbered = positions(df.select(*keys, *order, *[c for c in [date_col, *value_cols]
-                                                    if c not in order]),
-                         [*keys, *order], name="_global_pos")
+    carried_cols = [c for c in dict.fromkeys([date_col, *value_cols, *keep]) if c not in order]
+    numbered = positions(df.select(*keys, *order, *carried_cols), [*keys, *order], name="_global_pos")
     starts = numbered.groupBy(*keys).agg(F.min("_global_pos").alias("_start"))
     rel = (numbered.join(starts, keys)
            .withColumn("_pos", F.col("_global_pos") - F.col("_start"))
            .withColumn("_bucket", F.floor(F.col("_pos") / bucket_rows))
            .drop("_global_pos", "_start")).checkpoint()
     nxt = rel.select(*keys, (F.col("_pos") - 1).alias("_pos"), F.col(date_col).alias("_next_date"))
-    out = rel.select(*keys, "_pos", "_bucket", date_col).join(nxt, [*keys, "_pos"], "left")
+    extra = [c for c in dict.fromkeys([date_col, *order, *keep]) if c not in keys]
+    out = rel.select(*keys, "_pos", "_bucket", *extra).join(nxt, [*keys, "_pos"], "left")
     inside = Window.partitionBy(*keys, "_bucket").orderBy("_pos").rowsBetween(
         Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -229,4 +230,4 @@ def _carried_bucketed(df: DataFrame, keys: list[str], value_cols: list[str], dat
         values = rel.select(*keys, F.col("_pos").alias("_src"), F.col(c))
         found = source.join(values, [*keys, "_src"], "left").select(*keys, "_pos", c)
         out = out.join(found, [*keys, "_pos"], "left")
-    return out.select(*keys, date_col, *value_cols, "_next_date")
+    return out.select(*keys, *extra, *value_cols, "_next_date")

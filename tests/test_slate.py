@@ -62,3 +62,17 @@ def test_as_of_is_strictly_before(spark):
 def test_backtest_matches_reference_sql(spark, big_root):
     assert_matches(slate.slate_prediction_backtest(spark, big_root), big_root,
                    slate.SLATE_PREDICTION_BACKTEST_SQL)
+
+
+def test_as_of_bucketed_equals_plain(spark):
+    from pyspark.sql import functions as F
+    events = spark.range(300).select((F.col("id") % 2).alias("team_id"),
+                                     F.date_add(F.lit("2024-01-01"), (F.col("id") / 4).cast("int")).alias("d"),
+                                     F.col("id").cast("string").alias("gid"), (F.col("id") * 1.0).alias("v"))
+    probes = spark.range(80).select((F.col("id") % 2).alias("team_id"),
+                                    F.date_add(F.lit("2023-12-30"), F.col("id").cast("int")).alias("slate_date"))
+    args = (probes, events, "team_id", "slate_date", "d", ["gid"], ["gid", "v"])
+    plain = sorted(map(repr, map(tuple, ops.latest_before(*args).collect())))
+    hot = sorted(map(repr, map(tuple, ops.latest_before(*args, hot_series=True,
+                                                        bucket_rows=16).collect())))
+    assert plain == hot
