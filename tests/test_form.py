@@ -98,4 +98,5 @@ def test_bucketed_calendar_equals_plain_calendar(spark):
                           F.last("b", ignorenulls=True).over(upto).alias("b"),
                           F.lead("game_date").over(w).alias("_next_date"))
     assert sorted(map(repr, map(tuple, reference.collect()))) == \
-        sorted(map(repr, map(tuple, marked.collect())))
+        sorted(map(repr, map(tuple, marked.select(*win.TEAM_SERIES, "game_date", "a", "b",
+                                                  "_next_date").collect())))
