@@ -47,20 +47,18 @@ def store_completed_games(spark: SparkSession, source: str, schema: StructType,
     Files are read oldest first. Each batch keeps the first completed row of
     each game and appends the games not already in ``table``; a game whose
     earlier rows were still in progress is stored when its final row lands,
-    because the filter on completion runs before the key check. The table is
-    partitioned by game date and a game id belongs to one date, so the check
-    reads only the stored partitions of the batch's dates (a semi join on the
-    partition column, which Spark turns into partition pruning). A replayed
-    batch finds its games already stored and appends nothing.
+    because the filter on completion runs before the key check. The check
+    reads only the ``game_id`` column of the stored table (one row per game,
+    far smaller than the box scores); it is not narrowed to the batch's dates
+    because copies of a game can disagree on its date. A replayed batch finds
+    its games already stored and appends nothing.
     """
     ensure_checkpoint_dir(spark)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = first_completed_rows(batch).checkpoint()
         if _table_exists(spark, table):
-            dates = rows.select("game_date").distinct()
-            stored = (spark.read.parquet(table).join(F.broadcast(dates), "game_date", "left_semi")
-                      .select("game_id"))
+            stored = spark.read.parquet(table).select("game_id")
             rows = rows.join(stored, "game_id", "left_anti")
         rows.select(*GAME_COLUMNS).write.mode("append").partitionBy("game_date").parquet(table)
 

@@ -38,13 +38,9 @@ def new_completed_games(stored: DataFrame, incoming: DataFrame, run_date: dt.dat
     window_start = F.coalesce(F.date_sub("_latest", lookback_days), F.col("game_date"))
     in_window = rows.where((F.col("game_date") >= window_start)
                            & (F.col("game_date") <= F.lit(run_date).cast("date")))
-    # A game id belongs to one date, so only stored games dated inside the
-    # window can match; the date filter prunes the rest of the stored table.
-    recent = (stored.withColumn("_d", game_date("game_date_est")).withColumn("_one", F.lit(1))
-              .join(F.broadcast(latest.withColumn("_one", F.lit(1))), "_one")
-              .where(F.col("_d") >= F.date_sub("_latest", lookback_days))
-              .select("game_id").distinct())
-    unseen = in_window.join(recent, "game_id", "left_anti")
+    # Every stored id counts (copies of a game can disagree on its date); only
+    # the game_id column of the stored headers is read.
+    unseen = in_window.join(stored.select("game_id").distinct(), "game_id", "left_anti")
     best = unseen.groupBy("game_id").agg(F.max(F.struct(
         "live_period", "fetched_at", "game_date", "season", "home_team_id", "visitor_team_id",
         "game_date_est", "game_sequence", "game_status_text", "home_team_wins",
