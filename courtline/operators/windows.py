@@ -164,6 +164,16 @@ def positions(df: DataFrame, order: list[str], partitions: int | None = None,
 BUCKET_ROWS = 4096
 
 
+def largest_series(df: DataFrame, keys: list[str]) -> int:
+    """Rows of the largest series: one grouped count with a map-side partial step, then a max.
+
+    Bucketing costs a range sort and a checkpoint, so the windows below only
+    pay for it when some series is larger than a bucket.
+    """
+    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return int(top or 0)
+
+
 def bounded_windows(df: DataFrame, keys: list[str], order: list[str], lookback: int, build,
                     bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Window columns whose frames reach at most ``lookback`` rows back, safe for huge series.
@@ -179,6 +189,9 @@ def bounded_windows(df: DataFrame, keys: list[str], order: list[str], lookback:
     reach further back than ``lookback`` rows nor look ahead.
     """
     size = max(bucket_rows, lookback + 1)
+    if largest_series(df, keys) <= size:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return df.select("*", *[c.alias(n) for n, c in build(w).items()])
     numbered = positions(df, [*keys, *order], name="_global_pos")
     starts = numbered.groupBy(*keys).agg(F.min("_global_pos").alias("_start"))
     rel = (numbered.join(starts, keys)
@@ -206,6 +219,13 @@ def _carried_bucketed(df: DataFrame, keys: list[str], value_cols: list[str], dat
     equi-joins on (series, position). Equal to the plain carry-forward.
     """
     from courtline.config import ensure_checkpoint_dir
+    extra = [c for c in dict.fromkeys([date_col, *order, *keep]) if c not in keys]
+    if largest_series(df, keys) <= bucket_rows:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        upto = w.rowsBetween(Window.unboundedPreceding, 0)
+        return df.select(*keys, *extra,
+                         *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in value_cols],
+                         F.lead(date_col).over(w).alias("_next_date"))
     ensure_checkpoint_dir(df.sparkSession)
     carried_cols = [c for c in dict.fromkeys([date_col, *value_cols, *keep]) if c not in order]
     numbered = positions(df.select(*keys, *order, *carried_cols), [*keys, *order], name="_global_pos")
@@ -215,7 +235,6 @@ def _carried_bucketed(df: DataFrame, keys: list[str], value_cols: list[str], dat
            .withColumn("_bucket", F.floor(F.col("_pos") / bucket_rows))
            .drop("_global_pos", "_start")).checkpoint()
     nxt = rel.select(*keys, (F.col("_pos") - 1).alias("_pos"), F.col(date_col).alias("_next_date"))
-    extra = [c for c in dict.fromkeys([date_col, *order, *keep]) if c not in keys]
     out = rel.select(*keys, "_pos", "_bucket", *extra).join(nxt, [*keys, "_pos"], "left")
     inside = Window.partitionBy(*keys, "_bucket").orderBy("_pos").rowsBetween(
         Window.unboundedPreceding, 0)
