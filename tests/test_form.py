@@ -94,9 +94,9 @@ def test_bucketed_calendar_equals_plain_calendar(spark):
         sorted(map(tuple, bucketed_days.select(*key, "a", "b").collect()))
     w = win.series_window(win.TEAM_SERIES)
     upto = w.rowsBetween(win.Window.unboundedPreceding, 0)
-    reference = df.select(*win.TEAM_SERIES, "game_date", F.last("a", ignorenulls=True).over(upto).alias("a"),
+    expected = df.select(*win.TEAM_SERIES, "game_date", F.last("a", ignorenulls=True).over(upto).alias("a"),
                           F.last("b", ignorenulls=True).over(upto).alias("b"),
                           F.lead("game_date").over(w).alias("_next_date"))
-    assert sorted(map(repr, map(tuple, reference.collect()))) == \
+    assert sorted(map(repr, map(tuple, expected.collect()))) == \
         sorted(map(repr, map(tuple, marked.select(*win.TEAM_SERIES, "game_date", "a", "b",
                                                   "_next_date").collect())))
