@@ -17,20 +17,22 @@ from courtline.operators.games import game_dimension
 from courtline.sources.schemas import ADV_STATS, TRAD_STATS
 
 
-def dedupe_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
+def dedupe_by_key(df: DataFrame, keys: list[str], choice: list[str] | None = None) -> DataFrame:
     """One row per key, the same on every run.
 
     Exact repeats collapse. When copies of a key differ, the copy with the
-    most non-null values wins, then the greatest values in column order, so
-    a fetch that lost its minutes never hides a complete one and reruns and
-    retries give the same table. Deduplicate whole raw rows, then project,
-    so every job picks the same copy.
+    most non-null ``choice`` values wins (all columns when ``choice`` is not
+    given), then the greatest values of those columns and then of the rest,
+    in column order. A fetch that lost its minutes never hides a complete one,
+    and reruns and retries give the same table.
     """
     others = [c for c in df.columns if c not in keys]
     if not others:
         return df.dropDuplicates(keys)
-    filled = sum(F.col(c).isNotNull().cast("int") for c in others)
-    best = F.max(F.struct(filled.alias("_filled"), *[F.col(c) for c in others])).alias("_best")
+    first = [c for c in others if choice is None or c in choice]
+    rest = [c for c in others if c not in first]
+    filled = sum((F.col(c).isNotNull().cast("int") for c in first), F.lit(0))
+    best = F.max(F.struct(filled.alias("_filled"), *[F.col(c) for c in first + rest])).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in others])
 
 
@@ -52,9 +54,23 @@ def exclude_records(df: DataFrame, corrections: DataFrame) -> DataFrame:
     return df.join(F.broadcast(corrections), corrections.columns, "left_anti")
 
 
-def player_rows(trad: DataFrame) -> DataFrame:
-    """Distinct (game_id, player_id) rows of the traditional player box score."""
-    return dedupe_by_key(trad, ["game_id", "player_id"])
+# Columns that decide which copy of a repeated player box-score row is kept:
+# the minutes and the counting stats of the fantasy score. Choosing by these
+# alone lets each job read only the columns it uses.
+CHOICE_COLUMNS = ["min", "pts", "fg3m", "reb", "ast", "stl", "blk", "tov"]
+PLAYER_KEYS = ["game_id", "player_id"]
+
+
+def player_rows(trad: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct (game_id, player_id) rows of the traditional player box score.
+
+    With ``columns`` only those (plus the keys and the copy-choice columns)
+    are read, so the scan is pruned to what the job uses.
+    """
+    if columns is not None:
+        wanted = set(PLAYER_KEYS) | set(CHOICE_COLUMNS) | set(columns)
+        trad = trad.select(*[c for c in trad.columns if c in wanted])
+    return dedupe_by_key(trad, PLAYER_KEYS, CHOICE_COLUMNS)
 
 
 def with_header(rows: DataFrame, games: DataFrame, how: str = "inner") -> DataFrame:
@@ -75,7 +91,8 @@ def player_games(trad: DataFrame, headers: DataFrame, stats: list[str] | None =
     needed = {"pts", "fg3m", "reb", "ast", "stl", "blk", "tov"} | set(stats or [])
     cols = ["game_id", "team_id", "player_id", "player_name", "start_position", "min"]
     cols += [c for c in (extra or []) if c not in cols]
-    base = player_rows(trad).select(*cols, *sorted(needed - set(cols)))
+    base = player_rows(trad, [*cols, *sorted(needed - set(cols))]).select(
+        *cols, *sorted(needed - set(cols)))
     rows = with_header(base, game_dimension(headers))
     if modelling_only:
         rows = rows.where(counts_for_modelling("game_type"))

@@ -26,22 +26,26 @@ FP = "(pts + 0.5 * fg3m + 1.25 * reb + 1.5 * ast + 2 * stl + 2 * blk - 0.5 * tov
 
 
 
-def one_copy(table: str, keys: list[str]) -> str:
-    """One row per key: the copy with most non-null values, then the greatest values in order.
+def one_copy(table: str, keys: list[str], choice: list[str] | None = None) -> str:
+    """One row per key: most non-null ``choice`` values, then greatest choice values, then the rest.
 
     Written out from the table's declared columns, independently of the Spark
     aggregate that does the same.
     """
     from courtline.sources.schemas import RAW_TABLES
     others = [c for c in RAW_TABLES[table].fieldNames() if c not in keys]
-    filled = " + ".join(f"(case when {c} is not null then 1 else 0 end)" for c in others)
-    order = ", ".join([f"({filled}) desc"] + [f"{c} desc nulls last" for c in others])
+    first = [c for c in others if choice is None or c in choice]
+    rest = [c for c in others if c not in first]
+    filled = " + ".join(f"(case when {c} is not null then 1 else 0 end)" for c in first) or "0"
+    order = ", ".join([f"({filled}) desc"] + [f"{c} desc nulls last" for c in first + rest])
     return (f"(select * exclude (rn_c) from (select *, row_number() over (partition by "
             f"{', '.join(keys)} order by {order}) as rn_c from {table}) where rn_c = 1)")
 
 
-# Distinct (game_id, player_id) of the player box score, one chosen copy.
-PLAYER_ROWS = f"""pbt as {one_copy('player_box_trad', ['game_id', 'player_id'])}"""
+# Distinct (game_id, player_id) of the player box score, one chosen copy: the
+# minutes and fantasy counting stats decide, as in the Spark jobs.
+CHOICE = ["min", "pts", "fg3m", "reb", "ast", "stl", "blk", "tov"]
+PLAYER_ROWS = f"""pbt as {one_copy('player_box_trad', ['game_id', 'player_id'], CHOICE)}"""
 
 # Played player games: key-distinct rows with a header, modelling types, seconds > 0.
 PLAYED = f"""{PLAYER_ROWS},
