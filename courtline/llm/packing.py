@@ -102,7 +102,7 @@ def pack(pieces: DataFrame, limits: tuple | None = None, weights: tuple = (1.0,
     limits = limits or (TOKENS, TOKENS, TOKENS ** 2)
     groups = -(-pieces.count() // GROUP) or 1
 
-    def packed(key, table: pa.Table) -> pa.Table:
+    def packed(key, table):
         sequence, offset = best_fit(table["length"].to_numpy(), limits, weights)
         return table.drop(["group"]).append_column("sequence_id", pa.array(sequence + (key[0].as_py() << 32))).append_column(
             "offset", pa.array(offset))
