@@ -7,7 +7,7 @@ a character after another. A string is reported if its log-likelihood under the
 first exceeds that under the second by far.
 
 Both models are trained on the corpus itself: what the patterns find is
-labelled random, every other long run of word characters ordinary.
+labelled random, and all other strings too short to be judged ordinary.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.tables import texts
-from courtline.llm.text import byte_blocks
+from courtline.llm.text import byte_blocks, ranges
 
 KINDS = ("assign", "access", "hex", "random")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -37,6 +37,8 @@ _SYMBOLS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-
 _CODE = np.zeros(256, np.int64)
 _CODE[[*_SYMBOLS]] = np.arange(1, len(_SYMBOLS) + 1)
 _SIZE = len(_SYMBOLS) + 1
+#: Observations that a character's overall frequency weighs as much as.
+_PRIOR = 20.0
 _IS_HEX = np.isin(np.arange(256), [*b"0123456789abcdef"])
 
 
@@ -52,10 +54,15 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(start, length) of the runs of true values."""
+    edges = np.flatnonzero(np.diff(np.r_[False, mask, False].astype(np.int8)))
+    return edges[::2], edges[1::2] - edges[::2]
+
+
 def _longest(mask: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Length of the longest run of true values in each text."""
-    edges = np.flatnonzero(np.diff(np.r_[False, mask, False].astype(np.int8)))
-    start, length = edges[::2], edges[1::2] - edges[::2]
+    start, length = _runs(mask)
     longest = np.zeros(len(offsets) - 1, np.int64)
     np.maximum.at(longest, np.searchsorted(offsets, start, "right") - 1, length)
     return longest
@@ -89,6 +96,8 @@ def _transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, _, data, _ in byte_blocks(batch.column("text")):
             codes = _CODE[data]
+            start, length = _runs(codes > 0)
+            codes[ranges(start[length >= SHORTEST], length[length >= SHORTEST])] = 0
             counts[0] += np.bincount(codes[:-1] * _SIZE + codes[1:], minlength=_SIZE * _SIZE)
         for _, text, spans, _, _ in _scanned(batch.column("text")):
             for start, kind, end in spans:
@@ -96,7 +105,8 @@ def _transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 codes = _CODE[np.frombuffer(value.encode(), np.uint8)]
                 pairs = np.bincount(codes[:-1] * _SIZE + codes[1:], minlength=_SIZE * _SIZE)
                 counts[1] += pairs
-                counts[0] -= pairs
+                if len(value) < SHORTEST:
+                    counts[0] -= pairs
     model, pair = np.nonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(model), pa.array(pair), pa.array(counts[model, pair])], ["model", "pair", "seen"])
 
@@ -111,7 +121,10 @@ def train(docs: DataFrame) -> np.ndarray:
     for row in texts(docs).select("text").mapInArrow(_transitions, "model long, pair long, seen long").groupBy(
             "model", "pair").agg(F.sum("seen").alias("seen")).collect():
         counts[row["model"], row["pair"]] = max(row["seen"], 0)
-    chance = counts.reshape(2, _SIZE, _SIZE)[:, 1:, 1:] + 1.0
+    seen = counts.reshape(2, _SIZE, _SIZE)[:, 1:, 1:]
+    # A character after a rare one is as likely as anywhere.
+    alone = seen.sum(axis=1, keepdims=True) + 1.0
+    chance = seen + _PRIOR * alone / alone.sum(axis=2, keepdims=True)
     chance /= chance.sum(axis=2, keepdims=True)
     ratio = np.zeros((_SIZE, _SIZE))
     ratio[1:, 1:] = np.log(chance[1]) - np.log(chance[0])
