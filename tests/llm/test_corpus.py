@@ -229,7 +229,7 @@ def test_secrets_by_pattern_and_by_model(spark, empty):
     key = lambda n: "".join(rng.choice(letters) for _ in range(n))
     texts = [f"é words before token = '{key(24)}' and after" for _ in range(60)] + [
         f"the ordinary sentence number {i} has nothing internationalization_of_everything" for i in range(60)]
-    texts += [f"lone {key(40)} here", "token=token: abcdefghij", f"AKIA{'Q' * 12} AKIAQ {'0f' * 16} {'0f' * 15}", None, ""]
+    texts += [f"lone {key(40)} here", "token=token: abcdefghij", f"AKIA{'Q' * 12} AKIAQ {'0f' * 16} {'0f' * 9}", None, ""]
     got = {r["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in r["found"]] for r in secrets.find_secrets(
         spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert all([k for k, _, _ in got[i]] == ["assign"] and got[i][0][1] == 15 for i in range(60))
