@@ -89,8 +89,8 @@ def _holders(items):
 def _vectors(words: list[np.ndarray], weight: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(words, values) of TF-IDF vectors of length one."""
     for own in words:
-        word, times = np.unique(own, return_counts=True)
-        value = times * weight[word]
+        word = np.unique(own)
+        value = weight[word]
         yield word, value / max(np.sqrt((value ** 2).sum()), 1e-12)
 
 
@@ -221,7 +221,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         for row in docs.select("text").mapInArrow(_holders(shared), "word long, docs long").groupBy("word").agg(
                 F.sum("docs").alias("docs")).collect():
             held[row["word"]] = row["docs"]
-        weight = np.log((held[-1] + 1) / (held[:-1] + 1)) + 1e-3
+        # Squared, so that an item's rare words decide, not the common words of its language.
+        weight = (np.log((held[-1] + 1) / (held[:-1] + 1)) + 1e-3) ** 2
         model = spark.sparkContext.broadcast((items, weight, *latent_space(spark, items, weight)))
         found.append(docs.mapInArrow(_search(model), RESULT))
     return reduce(DataFrame.union, found) if found else spark.createDataFrame([], RESULT)
