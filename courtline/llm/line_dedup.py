@@ -108,8 +108,9 @@ def common_blocks(a: list[int], b: list[int], words: list[int], least: int) -> l
 def _aligned(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch.column(name).to_pylist() for name in ("first_line", "line", "words")]
-            drop = [common_blocks(a, b, words, least) for a, b, words in zip(*columns)]
+            # Row by row: a batch of long texts is many times larger as Python objects.
+            columns = [batch.column(name) for name in ("first_line", "line", "words")]
+            drop = [common_blocks(*(c[i].values.to_pylist() for c in columns), least) for i in range(batch.num_rows)]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("doc_id", "version", "start")), pa.array(drop, pa.list_(pa.int32()))],
                 ["doc_id", "version", "start", "drop"])
