@@ -112,8 +112,8 @@ def _aligned(least: int):
             columns = [batch.column(name) for name in ("first_line", "line", "words")]
             drop = [common_blocks(*(c[i].values.to_pylist() for c in columns), least) for i in range(batch.num_rows)]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "version", "start")), pa.array(drop, pa.list_(pa.int32()))],
-                ["doc_id", "version", "start", "drop"])
+                [batch.column("doc_id"), batch.column("version"), pa.array(drop, pa.list_(pa.int32()))],
+                ["doc_id", "version", "drop"])
     return run
 
 
@@ -131,17 +131,18 @@ def remove_repeated_passages(docs: DataFrame, least: int = BLOCK_WORDS) -> DataF
                    .mapInArrow(_lines, LINES).dropDuplicates(["doc_id", "version"]), "lines")
     held = lines.select("doc_id", F.explode(F.arrays_zip("line", "words")).alias("own")).select(
         "doc_id", F.col("own.line").alias("line"), F.col("own.words").alias("words"))
-    first = held.groupBy("line").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where(
-        "first_id < last_id")
+    # Stored, so that the join below deals both sides out itself and can split frequent lines.
+    first = stored(held.groupBy("line").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where(
+        "first_id < last_id"), "first-holders")
     pairs = stored(held.join(first.select("line", "first_id"), "line").where("doc_id > first_id").groupBy("doc_id", "first_id")
                    .agg(F.sum("words").alias("shared")).where(F.col("shared") >= least // 2).drop("shared"), "overlaps")
     removed = pairs.join(lines, "doc_id").join(
         lines.select(F.col("doc_id").alias("first_id"), F.col("line").alias("first_line")), "first_id").select(
-        "doc_id", "version", "start", "line", "words", "first_line").mapInArrow(
-        _aligned(least), "doc_id long, version long, start array<int>, drop array<int>").where(F.size("drop") > 0)
+        "doc_id", "version", "line", "words", "first_line").mapInArrow(
+        _aligned(least), "doc_id long, version long, drop array<int>").where(F.size("drop") > 0)
     removed = stored(removed.groupBy("doc_id", "version").agg(
-        F.first("start").alias("start"), F.array_distinct(F.flatten(F.collect_list("drop"))).alias("drop")), "removed").join(
-        lines.select("doc_id", "version", "words"), ["doc_id", "version"]).select(
+        F.array_distinct(F.flatten(F.collect_list("drop"))).alias("drop")), "removed").join(
+        lines.select("doc_id", "version", "start", "words"), ["doc_id", "version"]).select(
         F.col("doc_id").alias("__id"), F.col("version").alias("__version"), F.struct("start", "drop", "words").alias("__cut"))
 
     cut = F.col("__cut")
