@@ -18,8 +18,8 @@ UNKNOWN_GAME_TYPE = "unknown"
 # Game types left out of modelling: pre-season and all-star games.
 EXCLUDED_GAME_TYPES = ["Pre-Season", "All Star"]
 
-_CLOCK = r"^([0-9]+)(\.000000)?:([0-9]{2})$"
-_WHOLE_MINUTES = r"^[0-9]+$"
+_CLOCK = r"^([0-9]+)(\.000000)?:([0-9]{2})\z"
+_WHOLE_MINUTES = r"^[0-9]+\z"
 
 
 def fantasy_points(prefix: str = "") -> Column:
@@ -35,14 +35,15 @@ def seconds_played(minutes: Column | str) -> Column:
     """Minutes text to seconds.
 
     ``m:ss`` and ``m.000000:ss`` give 60m + ss, digits only give 60m, null gives 0 (the
-    player did not play) and any other text gives null.
+    player did not play) and any other text, or more seconds than an int
+    holds, gives null.
     """
     m = F.col(minutes) if isinstance(minutes, str) else minutes
     clock_min = F.regexp_extract(m, _CLOCK, 1).try_cast("int")
     clock_sec = F.regexp_extract(m, _CLOCK, 3).try_cast("int")
     return (F.when(m.isNull(), F.lit(0))
-            .when(m.rlike(_CLOCK), clock_min * 60 + clock_sec)
-            .when(m.rlike(_WHOLE_MINUTES), m.try_cast("int") * 60)
+            .when(m.rlike(_CLOCK), F.try_add(F.try_multiply(clock_min, F.lit(60)), clock_sec))
+            .when(m.rlike(_WHOLE_MINUTES), F.try_multiply(m.try_cast("int"), F.lit(60)))
             .otherwise(F.lit(None).cast("int")))
 
 

@@ -147,8 +147,7 @@ def player_game_box(trad: DataFrame, adv: DataFrame, info: DataFrame,
     rows = rows.withColumn("game_type", game_type("game_id"))
     return (rows.where(counts_for_modelling("game_type"))
             .select("game_id", "game_date", "season_id", "game_type", "team_id",
-                    F.when(F.col("home_team_id").isNull(), F.lit(None).cast("string"))
-                    .when(F.col("team_id") == F.col("home_team_id"), F.lit("home"))
+                    F.when(F.col("team_id") == F.col("home_team_id"), F.lit("home"))
                     .otherwise(F.lit("away")).alias("home_away"),
                     "player_id", "player_name", "position", "height",
                     is_starter("start_position").alias("is_starter"),

@@ -7,16 +7,16 @@ spaces matter); ``unmatched_names`` reports the names that such joins lose.
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.text import position_flags
 from courtline.operators.boxscores import dedupe_by_key
 
-# HTML character references decoded in player names, '&amp;' last so that an
-# escaped reference is not decoded twice.
-HTML_ENTITIES = [("&#39;", "'"), ("&#x27;", "'"), ("&apos;", "'"), ("&quot;", '"'),
-                 ("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&")]
+# Named HTML character references and their characters, from the standard table.
+HTML_ENTITIES = {**{name: chr(code) for name, code in name2codepoint.items()}, "apos": "'"}
 
 STARTER_CLASS = "is-pct-play-100"
 OUT_CLASS = "is-pct-play-0"
@@ -29,9 +29,16 @@ _FIRST_DIV_TEXT = r"(?s)<div\b[^>]*>([^<]*)</div>"
 
 
 def decode_entities(text: Column) -> Column:
-    for ref, char in HTML_ENTITIES:
-        text = F.replace(text, F.lit(ref), F.lit(char))
-    return text
+    """Decode named, decimal and hexadecimal character references, each once."""
+    names = F.create_map(*(F.lit(x) for pair in HTML_ENTITIES.items() for x in pair))
+
+    def decoded(piece: Column) -> Column:
+        number = F.when(piece.rlike(r"^&#[0-9]{1,7};$"), F.regexp_extract(piece, "[0-9]+", 0)).when(
+            piece.rlike(r"^&#[xX][0-9a-fA-F]{1,6};$"), F.conv(F.regexp_extract(piece, "[xX]([0-9a-fA-F]+)", 1), 16, 10))
+        char = F.decode(F.unhex(F.lpad(F.hex(number.cast("bigint")), 8, "0")), "UTF-32")
+        return F.coalesce(char, F.try_element_at(names, F.regexp_extract(piece, "^&([a-zA-Z0-9]+);$", 1)), piece)
+
+    return F.array_join(F.transform(F.split(text, "(?=&)|(?<=;)"), decoded), "")
 
 
 def latest_page(pages: DataFrame) -> DataFrame:

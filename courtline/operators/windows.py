@@ -164,6 +164,11 @@ def positions(df: DataFrame, order: list[str], partitions: int | None = None,
 BUCKET_ROWS = 4096
 
 
+def _series(keys: list[str]):
+    """One key that is never null for a series, so that joins keep rows with a null key column."""
+    return F.to_json(F.struct(*keys))
+
+
 def largest_series(df: DataFrame, keys: list[str]) -> int:
     """Rows of the largest series: one grouped count with a map-side partial step, then a max.
 
@@ -192,18 +197,18 @@ def bounded_windows(df: DataFrame, keys: list[str], order: list[str], lookback:
     if largest_series(df, keys) <= size:
         w = Window.partitionBy(*keys).orderBy(*order)
         return df.select("*", *[c.alias(n) for n, c in build(w).items()])
-    numbered = positions(df, [*keys, *order], name="_global_pos")
-    starts = numbered.groupBy(*keys).agg(F.min("_global_pos").alias("_start"))
-    rel = (numbered.join(starts, keys)
+    numbered = positions(df.withColumn("_series", _series(keys)), ["_series", *order], name="_global_pos")
+    starts = numbered.groupBy("_series").agg(F.min("_global_pos").alias("_start"))
+    rel = (numbered.join(starts, "_series")
            .withColumn("_pos", F.col("_global_pos") - F.col("_start")).drop("_global_pos", "_start"))
     bucket = F.floor(F.col("_pos") / size)
     own = rel.withColumn("_bucket", bucket).withColumn("_halo", F.lit(False))
     halo = (rel.where(F.col("_pos") % size >= size - lookback)
             .withColumn("_bucket", bucket + 1).withColumn("_halo", F.lit(True)))
-    w = Window.partitionBy(*keys, "_bucket").orderBy("_pos")
+    w = Window.partitionBy("_series", "_bucket").orderBy("_pos")
     cols = build(w)
     out = own.unionByName(halo).select("*", *[c.alias(n) for n, c in cols.items()])
-    return out.where(~F.col("_halo")).drop("_bucket", "_halo", "_pos")
+    return out.where(~F.col("_halo")).drop("_series", "_bucket", "_halo", "_pos")
 
 
 def _carried_bucketed(df: DataFrame, keys: list[str], value_cols: list[str], date_col: str,
@@ -226,6 +231,10 @@ def _carried_bucketed(df: DataFrame, keys: list[str], value_cols: list[str], dat
         return df.select(*keys, *extra,
                          *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in value_cols],
                          F.lead(date_col).over(w).alias("_next_date"))
+    if keys != ["_series"]:
+        carried = _carried_bucketed(df.withColumn("_series", _series(keys)), ["_series"], value_cols, date_col,
+                                    order, bucket_rows, keep=[*keys, *keep])
+        return carried.select(*keys, *extra, *value_cols, "_next_date")
     ensure_checkpoint_dir(df.sparkSession)
     carried_cols = [c for c in dict.fromkeys([date_col, *value_cols, *keep]) if c not in order]
     numbered = positions(df.select(*keys, *order, *carried_cols), [*keys, *order], name="_global_pos")
