@@ -5,7 +5,8 @@ the bytes that follow, until a group has one document or its texts have ended.
 Members of a group that ended are equal byte for byte; no digest is compared.
 The length is the first digit, so all texts of a group end together. Each pass
 takes sixteen times as many bytes as the one before, so even very long texts
-need few passes, and only texts that are still in a group are carried on.
+need few passes, and only texts that are still in a group are carried on. A
+bitmap of fixed size tells which texts may be in one before rows are shuffled.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from courtline.llm.tables import stored, texts
 
 FIRST_BYTES = 64
+#: The bitmap of groups has 2 ** 27 bits, 16 MB, in maps of 2 ** 15 bits.
+BITS, MAP_BITS = 27, 15
 
 
 def lower_ascii(text: Column) -> Column:
@@ -26,11 +29,28 @@ def lower_ascii(text: Column) -> Column:
         F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
+def _without_lone_texts(rows: DataFrame, groups: DataFrame, digits: list[str]) -> DataFrame:
+    """Set the text to null where the bitmap shows that no group has the row's digits.
+
+    Rows that share a bit with a group by chance keep their text, which only
+    costs its way through the shuffle.
+    """
+    bit = F.shiftrightunsigned(F.xxhash64("group", *digits), 64 - BITS)
+    place = bit.bitwiseAND((1 << MAP_BITS) - 1)
+    maps = groups.select(F.shiftright(bit, MAP_BITS).alias("map"), place.alias("place")).repartition("map").groupBy(
+        "map").agg(F.bitmap_construct_agg("place").alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    taken = F.pmod(F.floor(byte / F.pow(F.lit(2), place.bitwiseAND(7))), F.lit(2)) == 1
+    return rows.withColumn("map", F.shiftright(bit, MAP_BITS)).join(F.broadcast(maps), "map", "left").withColumn(
+        "text", F.when(taken, F.col("text"))).drop("map", "bits")
+
+
 def _split(rows: DataFrame, digits: list[str]) -> DataFrame:
     """Replace each row's group by that of its digits; null if it is alone there."""
     groups = stored(rows.where("group is not null").groupBy("group", *digits).count().where("count > 1").select(
         "group", *digits, F.monotonically_increasing_id().alias("next")), "groups")
-    return rows.join(groups, ["group", *digits], "left").drop("group", *digits).withColumnRenamed("next", "group")
+    return _without_lone_texts(rows, groups, digits).join(groups, ["group", *digits], "left").drop(
+        "group", *digits).withColumnRenamed("next", "group")
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
