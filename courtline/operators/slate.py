@@ -148,7 +148,7 @@ def slate_schedule(slate_dates: DataFrame, games: DataFrame, teams: DataFrame) -
 
 def latest_before(probes: DataFrame, events: DataFrame, key: str, probe_date: str,
                   event_date: str, event_order: list[str], carried: list[str],
-                  hot_series: bool = False, bucket_rows: int | None = None) -> DataFrame:
+                  many_a_day: bool = False) -> DataFrame:
     """As-of lookup: for each probe row, the latest event of its key dated strictly before it.
 
     Probes and events are unioned and sorted once per key by date, with a
@@ -156,8 +156,13 @@ def latest_before(probes: DataFrame, events: DataFrame, key: str, probe_date: st
     over the running frame then carries the latest earlier event to the
     probe. One shuffle by ``key``, no range join and no pairs of rows.
     Probe columns are kept; ``carried`` event columns are null when there is
-    no earlier event.
+    no earlier event. With ``many_a_day``, for keys such as teams that can
+    hold a large share of the events, only each date's last event is carried
+    into the sort.
     """
+    if many_a_day:
+        events = events.groupBy(key, event_date).agg(F.max_by(F.struct(*events.columns), F.struct(*event_order)).alias(
+            "_last")).select("_last.*")
     probe_cols = list(probes.columns)
     probe_type = probes.select(F.struct(*probe_cols).alias("s")).schema["s"].dataType
     event_type = events.select(F.struct(*carried).alias("s")).schema["s"].dataType
@@ -171,17 +176,8 @@ def latest_before(probes: DataFrame, events: DataFrame, key: str, probe_date: st
                       F.lit(None).cast(probe_type).alias("_probe"),
                       F.struct(*carried).alias("_ev"))
     order = ["_t", "_kind", *[f"_o_{c}" for c in event_order]]
-    if hot_series:
-        # Keys such as teams can hold a large share of the events: carry the
-        # last event forward bucket by bucket instead of over the whole key.
-        from courtline.operators.windows import BUCKET_ROWS, _carried_bucketed
-        ordered = p.unionByName(e).withColumn("_tie", F.xxhash64("_probe", "_ev"))
-        both = _carried_bucketed(ordered, ["_k"], ["_ev"], "_t", [*order, "_tie"],
-                                 bucket_rows or BUCKET_ROWS, keep=["_probe"]
-                                 ).withColumnRenamed("_ev", "_last")
-    else:
-        w = Window.partitionBy("_k").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        both = p.unionByName(e).withColumn("_last", F.last("_ev", ignorenulls=True).over(w))
+    w = Window.partitionBy("_k").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    both = p.unionByName(e).withColumn("_last", F.last("_ev", ignorenulls=True).over(w))
     return both.where(F.col("_kind") == 0).select(
         *[F.col(f"_probe.{c}").alias(c) for c in probe_cols],
         *[F.col(f"_last.{c}").alias(c) for c in carried])

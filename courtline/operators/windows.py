@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtline.config import ensure_checkpoint_dir
+
 ORDER = ["game_date", "game_id"]
 PLAYER_SERIES = ["player_id", "player_name", "season_id"]
 TEAM_SERIES = ["team_id", "season_id"]
@@ -93,28 +95,31 @@ def with_rolling_stats(df: DataFrame, cols: list[str], keys: list[str], n: int =
 
 def daily_calendar(df: DataFrame, keys: list[str], value_cols: list[str],
                    date_col: str = "game_date", order: list[str] | None = None,
-                   hot_series: bool = False) -> DataFrame:
+                   end_with: str | None = None) -> DataFrame:
     """A row per day from each series' first to last game, values carried forward.
 
-    Each game row is valid from its date to the day before the series' next
-    game date; the last date is valid for one day. The value on a day is the
-    last non-null value of the rows on or before it. One Window pass computes
-    the carried values and the next date; ``explode(sequence())`` then emits
-    the days, so only keys and carried values are multiplied out.
+    The value on a day is the last non-null value of the rows on or before it.
+    Rows are first reduced to each date's last non-null values, so the window
+    that carries them on sees a series' dates, which are few however many
+    games a team has. ``explode(sequence())`` then emits the days.
+    ``end_with`` names a column of few values, such as the season: a series
+    then goes on to the last date of all rows that share its value, so what a
+    day holds never depends on whether the series has later games.
     """
-    if hot_series:
-        marked = _carried_bucketed(df, keys, value_cols, date_col, order or ORDER)
-    else:
-        w = series_window(keys, order)
-        upto = w.rowsBetween(Window.unboundedPreceding, 0)
-        carried = [F.last(c, ignorenulls=True).over(upto).alias(c) for c in value_cols]
-        marked = df.select(*keys, date_col, *carried,
-                           F.lead(date_col).over(w).alias("_next_date"))
-    last_of_day = marked.where(F.col("_next_date").isNull()
-                               | (F.col("_next_date") > F.col(date_col)))
-    until = F.coalesce(F.date_sub("_next_date", 1), F.col(date_col))
-    return last_of_day.select(*keys, F.explode(F.sequence(F.col(date_col), until)).alias("calendar_date"),
-                              *value_cols)
+    by = F.struct(*(order or ORDER))
+    days = df.groupBy(*keys, date_col).agg(*[
+        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), by)).alias(c) for c in value_cols])
+    w = series_window(keys, [date_col])
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    marked = days.select(*keys, date_col, *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in value_cols],
+                         F.date_sub(F.lead(date_col).over(w), 1).alias("_until"))
+    end = F.col(date_col)
+    if end_with:
+        ends = df.groupBy(F.col(end_with).alias("_with")).agg(F.max(date_col).alias("_end"))
+        marked = marked.join(F.broadcast(ends), F.col(end_with).eqNullSafe(F.col("_with")))
+        end = F.col("_end")
+    return marked.select(*keys, F.explode(F.sequence(F.col(date_col), F.coalesce("_until", end))).alias("calendar_date"),
+                         *value_cols)
 
 
 def average_rank(df: DataFrame, by: list[str], value: str, descending: bool = True,
@@ -145,7 +150,6 @@ def positions(df: DataFrame, order: list[str], partitions: int | None = None,
     broadcast. The sorted frame is checkpointed so the counts and the indices
     come from one execution.
     """
-    from courtline.config import ensure_checkpoint_dir
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -162,21 +166,27 @@ def positions(df: DataFrame, order: list[str], partitions: int | None = None,
 
 
 BUCKET_ROWS = 4096
+#: A row's place in its series, from 0.
+PLACE = "_place"
 
 
-def _series(keys: list[str]):
-    """One key that is never null for a series, so that joins keep rows with a null key column."""
-    return F.to_json(F.struct(*keys))
-
-
-def largest_series(df: DataFrame, keys: list[str]) -> int:
-    """Rows of the largest series: one grouped count with a map-side partial step, then a max.
+def with_places(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Number the rows of every series from 0 into ``_place``, without sorting a whole series in one task.
 
-    Bucketing costs a range sort and a checkpoint, so the windows below only
-    pay for it when some series is larger than a bucket.
+    ``order`` leads with a date. Rows are counted per series and date, and the
+    running count over a series' dates, which are few however many rows it
+    has, gives the place where each date starts. Rows are then numbered within
+    their date. Null keys are series like any other. The result is
+    checkpointed, so that steps which share it see the same numbers.
     """
-    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    return int(top or 0)
+    ensure_checkpoint_dir(df.sparkSession)
+    day = order[0]
+    rows = df.withColumn("_day", F.to_json(F.struct(*keys, day))).checkpoint()
+    earlier = Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_day", *dict.fromkeys([*keys, day])).agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_day", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy("_day").orderBy(*order)) - 1
+    return rows.join(starts, "_day").withColumn(PLACE, F.col("_start") + within).drop("_day", "_start").checkpoint()
 
 
 def bounded_windows(df: DataFrame, keys: list[str], order: list[str], lookback: int, build,
@@ -184,78 +194,23 @@ def bounded_windows(df: DataFrame, keys: list[str], order: list[str], lookback:
     """Window columns whose frames reach at most ``lookback`` rows back, safe for huge series.
 
     A plain window puts a whole series (say one team that plays a fifth of
-    all games) in one task. Here every row gets its position in its series
-    (global numbering by range partitioning, minus the series' first
-    position), the series is cut into buckets of ``bucket_rows`` rows, and
-    the last ``lookback`` rows of each bucket are copied into the next bucket
-    as a halo. Windows then run per (series, bucket), which is bounded,
-    and halo rows are dropped. ``build(window)`` returns a dict of named
-    columns over the given window spec (ordered by position); frames must not
-    reach further back than ``lookback`` rows nor look ahead.
+    all games) in one task. Here a series is cut into buckets of
+    ``bucket_rows`` rows, and the last ``lookback`` rows of each bucket are
+    copied into the next one as a halo. Windows run per (series, bucket), and
+    halo rows are dropped. ``build(window)`` returns a dict of named columns
+    over the given window spec; frames must not reach further back than
+    ``lookback`` rows nor look ahead. Rows that :func:`with_places` numbered
+    already keep their numbers, so several steps can share them.
     """
+    numbered = PLACE in df.columns
+    rows = df if numbered else with_places(df, keys, order)
     size = max(bucket_rows, lookback + 1)
-    if largest_series(df, keys) <= size:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        return df.select("*", *[c.alias(n) for n, c in build(w).items()])
-    numbered = positions(df.withColumn("_series", _series(keys)), ["_series", *order], name="_global_pos")
-    starts = numbered.groupBy("_series").agg(F.min("_global_pos").alias("_start"))
-    rel = (numbered.join(starts, "_series")
-           .withColumn("_pos", F.col("_global_pos") - F.col("_start")).drop("_global_pos", "_start"))
-    bucket = F.floor(F.col("_pos") / size)
-    own = rel.withColumn("_bucket", bucket).withColumn("_halo", F.lit(False))
-    halo = (rel.where(F.col("_pos") % size >= size - lookback)
-            .withColumn("_bucket", bucket + 1).withColumn("_halo", F.lit(True)))
-    w = Window.partitionBy("_series", "_bucket").orderBy("_pos")
-    cols = build(w)
-    out = own.unionByName(halo).select("*", *[c.alias(n) for n, c in cols.items()])
-    return out.where(~F.col("_halo")).drop("_series", "_bucket", "_halo", "_pos")
-
-
-def _carried_bucketed(df: DataFrame, keys: list[str], value_cols: list[str], date_col: str,
-                      order: list[str], bucket_rows: int = BUCKET_ROWS,
-                      keep: list[str] = ()) -> DataFrame:
-    """Carried-forward values and the next row's date without a window over a whole series.
-
-    Rows get their position in the series (as in :func:`bounded_windows`)
-    and a bucket. For each value, the position of the last non-null value up
-    to a row is the running max within the bucket, or else the greatest such
-    position of earlier buckets, taken from a per-bucket summary (one row per
-    bucket). The value itself and the next row's date are then looked up by
-    equi-joins on (series, position). Equal to the plain carry-forward.
-    """
-    from courtline.config import ensure_checkpoint_dir
-    extra = [c for c in dict.fromkeys([date_col, *order, *keep]) if c not in keys]
-    if largest_series(df, keys) <= bucket_rows:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        upto = w.rowsBetween(Window.unboundedPreceding, 0)
-        return df.select(*keys, *extra,
-                         *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in value_cols],
-                         F.lead(date_col).over(w).alias("_next_date"))
-    if keys != ["_series"]:
-        carried = _carried_bucketed(df.withColumn("_series", _series(keys)), ["_series"], value_cols, date_col,
-                                    order, bucket_rows, keep=[*keys, *keep])
-        return carried.select(*keys, *extra, *value_cols, "_next_date")
-    ensure_checkpoint_dir(df.sparkSession)
-    carried_cols = [c for c in dict.fromkeys([date_col, *value_cols, *keep]) if c not in order]
-    numbered = positions(df.select(*keys, *order, *carried_cols), [*keys, *order], name="_global_pos")
-    starts = numbered.groupBy(*keys).agg(F.min("_global_pos").alias("_start"))
-    rel = (numbered.join(starts, keys)
-           .withColumn("_pos", F.col("_global_pos") - F.col("_start"))
-           .withColumn("_bucket", F.floor(F.col("_pos") / bucket_rows))
-           .drop("_global_pos", "_start")).checkpoint()
-    nxt = rel.select(*keys, (F.col("_pos") - 1).alias("_pos"), F.col(date_col).alias("_next_date"))
-    out = rel.select(*keys, "_pos", "_bucket", *extra).join(nxt, [*keys, "_pos"], "left")
-    inside = Window.partitionBy(*keys, "_bucket").orderBy("_pos").rowsBetween(
-        Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    for c in value_cols:
-        present = F.when(F.col(c).isNotNull(), F.col("_pos"))
-        within = rel.select(*keys, "_pos", "_bucket", F.max(present).over(inside).alias("_in"))
-        summary = rel.groupBy(*keys, "_bucket").agg(F.max(present).alias("_last"))
-        carry = summary.select(*keys, "_bucket", F.max("_last").over(earlier).alias("_carry"))
-        source = (within.join(carry, [*keys, "_bucket"], "left")
-                  .select(*keys, "_pos", F.coalesce("_in", "_carry").alias("_src")))
-        values = rel.select(*keys, F.col("_pos").alias("_src"), F.col(c))
-        found = source.join(values, [*keys, "_src"], "left").select(*keys, "_pos", c)
-        out = out.join(found, [*keys, "_pos"], "left")
-    return out.select(*keys, *extra, *value_cols, "_next_date")
+    bucket = F.floor(F.col(PLACE) / size)
+    own, halo = F.struct(bucket.alias("bucket"), F.lit(False).alias("halo")), F.struct(
+        (bucket + 1).alias("bucket"), F.lit(True).alias("halo"))
+    dealt = rows.withColumn("_in", F.explode(
+        F.when(F.col(PLACE) % size >= size - lookback, F.array(own, halo)).otherwise(F.array(own))))
+    dealt = dealt.select(*rows.columns, F.col("_in.bucket").alias("_bucket"), F.col("_in.halo").alias("_halo"))
+    columns = build(Window.partitionBy(*keys, "_bucket").orderBy(PLACE))
+    out = dealt.select("*", *[c.alias(n) for n, c in columns.items()]).where(~F.col("_halo")).drop("_bucket", "_halo")
+    return out if numbered else out.drop(PLACE)

@@ -49,6 +49,3 @@ def test_small_buckets_keep_series_with_a_null_key(series):
     own, plain = (sorted(map(str, windows.bounded_windows(series, keys, ["day"], 5, build, bucket_rows=n).select(
         *series.columns, "before", "mean").collect())) for n in (16, 4096))
     assert len(own) == 200 and own == plain
-    own, plain = (sorted(map(str, windows._carried_bucketed(series, keys, ["value"], "day", ["day"], bucket_rows=n).collect()))
-                  for n in (16, 4096))
-    assert len(own) == 200 and own == plain

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtline.operators import windows as win
 from courtline.plans import form
@@ -76,27 +77,29 @@ def test_form_crosses_seasons_but_mean_does_not(spark):
     assert got == [None, 10, 20, 25]
 
 
-def test_bucketed_calendar_equals_plain_calendar(spark):
-    from pyspark.sql import functions as F
+def test_calendar_of_a_series_with_many_games_a_day(spark):
     df = spark.range(400).select(
-        (F.col("id") % 2).alias("team_id"), F.lit(1).alias("season_id"),
-        F.date_add(F.lit("2020-01-01"), (F.col("id") / 3).cast("int")).alias("game_date"),
-        F.col("id").cast("string").alias("game_id"),
-        F.when((F.col("id") % 7 == 0) | (F.col("id").between(100, 180)), None)
-        .otherwise(F.col("id") * 1.5).alias("a"),
-        F.when(F.col("id") % 5 == 0, None).otherwise(F.col("id") * 0.5).alias("b"))
-    plain = win.daily_calendar(df, win.TEAM_SERIES, ["a", "b"])
-    marked = win._carried_bucketed(df, win.TEAM_SERIES, ["a", "b"], "game_date", win.ORDER,
-                                   bucket_rows=16)
-    bucketed_days = win.daily_calendar(df, win.TEAM_SERIES, ["a", "b"], hot_series=True)
-    key = ["team_id", "season_id", "calendar_date"]
-    assert sorted(map(tuple, plain.select(*key, "a", "b").collect())) == \
-        sorted(map(tuple, bucketed_days.select(*key, "a", "b").collect()))
-    w = win.series_window(win.TEAM_SERIES)
-    upto = w.rowsBetween(win.Window.unboundedPreceding, 0)
-    expected = df.select(*win.TEAM_SERIES, "game_date", F.last("a", ignorenulls=True).over(upto).alias("a"),
-                          F.last("b", ignorenulls=True).over(upto).alias("b"),
-                          F.lead("game_date").over(w).alias("_next_date"))
-    assert sorted(map(repr, map(tuple, expected.collect()))) == \
-        sorted(map(repr, map(tuple, marked.select(*win.TEAM_SERIES, "game_date", "a", "b",
-                                                  "_next_date").collect())))
+        (F.col("id") % 2).alias("team_id"), F.when(F.col("id") % 4 > 1, 1).alias("season_id"),
+        F.date_add(F.lit("2020-01-01"), (F.col("id") / 30).cast("int") * 2).alias("game_date"),
+        F.format_string("%03d", "id").alias("game_id"),
+        F.when((F.col("id") % 7 == 0) | F.col("id").between(100, 180), None).otherwise(F.col("id") * 1.5).alias("a"))
+    rows = df.toPandas()
+    for end_with in (None, "season_id"):
+        got = {tuple(r) for r in win.daily_calendar(df, win.TEAM_SERIES, ["a"], end_with=end_with).collect()}
+        expected = set()
+        for (team, season), own in rows.groupby(["team_id", "season_id"], dropna=False):
+            season = None if season != season else int(season)
+            last = rows.game_date.max() if end_with else own.game_date.max()
+            day = own.game_date.min()
+            while day <= last:
+                before = own[(own.game_date <= day) & own.a.notna()].sort_values(["game_date", "game_id"])
+                expected.add((team, season, day, before.a.iloc[-1] if len(before) else None))
+                day += dt.timedelta(days=1)
+        assert got == expected
+
+
+def test_team_jobs_with_small_buckets_equal_reference_sql(spark, small_root, monkeypatch):
+    monkeypatch.setattr(win.bounded_windows, "__defaults__", (25,))
+    for job, sql in ((form.team_form, form.TEAM_FORM_SQL), (form.rolling_team_stats, form.ROLLING_TEAM_STATS_SQL),
+                     (form.team_daily_ranks, form.TEAM_DAILY_RANKS_SQL)):
+        assert_matches(job(spark, small_root), small_root, sql)

@@ -64,7 +64,7 @@ def test_backtest_matches_reference_sql(spark, big_root):
                    slate.SLATE_PREDICTION_BACKTEST_SQL)
 
 
-def test_as_of_bucketed_equals_plain(spark):
+def test_as_of_from_each_dates_last_event_equals_plain(spark):
     from pyspark.sql import functions as F
     events = spark.range(300).select((F.col("id") % 2).alias("team_id"),
                                      F.date_add(F.lit("2024-01-01"), (F.col("id") / 4).cast("int")).alias("d"),
@@ -73,6 +73,5 @@ def test_as_of_bucketed_equals_plain(spark):
                                     F.date_add(F.lit("2023-12-30"), F.col("id").cast("int")).alias("slate_date"))
     args = (probes, events, "team_id", "slate_date", "d", ["gid"], ["gid", "v"])
     plain = sorted(map(repr, map(tuple, ops.latest_before(*args).collect())))
-    hot = sorted(map(repr, map(tuple, ops.latest_before(*args, hot_series=True,
-                                                        bucket_rows=16).collect())))
+    hot = sorted(map(repr, map(tuple, ops.latest_before(*args, many_a_day=True).collect())))
     assert plain == hot
