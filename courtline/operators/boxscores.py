@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtline.config import ensure_checkpoint_dir
 from courtline.functions.box import (counts_for_modelling, fantasy_points, game_type,
                                      is_starter, minutes_format_ok, seconds_played)
-from courtline.operators.games import game_dimension
-from courtline.sources.schemas import ADV_STATS, TRAD_STATS
+from courtline.operators.games import game_dimension, home_away_sides
+from courtline.operators.windows import ORDER, TEAM_SERIES, bounded_windows
+from courtline.sources.schemas import ADV_STATS, PERIODS, TRAD_STATS
 
 
 def dedupe_by_key(df: DataFrame, keys: list[str], choice: list[str] | None = None) -> DataFrame:
@@ -36,22 +38,9 @@ def dedupe_by_key(df: DataFrame, keys: list[str], choice: list[str] | None = Non
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in others])
 
 
-# Known bad player box-score rows, as (game_id, player_id): a row the stats
-# service lists for a player who was not in that game.
-KNOWN_BAD_ROWS = [("0020700367", 1890)]
-
-
-def corrections_table(spark, rows: list[tuple[str, int]] = KNOWN_BAD_ROWS) -> DataFrame:
-    return spark.createDataFrame(rows, "game_id string, player_id long")
-
-
 def exclude_records(df: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Drop rows listed in a corrections table (matched on its columns) with an anti join.
-
-    The corrections list is a hand-kept table of a few rows, so it is
-    broadcast.
-    """
-    return df.join(F.broadcast(corrections), corrections.columns, "left_anti")
+    """Drop rows listed in a corrections table, matched on all of its columns."""
+    return df.join(corrections, corrections.columns, "left_anti")
 
 
 # Columns that decide which copy of a repeated player box-score row is kept:
@@ -80,6 +69,24 @@ def with_header(rows: DataFrame, games: DataFrame, how: str = "inner") -> DataFr
     return rows.join(g, "game_id", how)
 
 
+def current_season_rows(box: DataFrame, headers: DataFrame, played: bool = True,
+                        modelling_only: bool = True) -> DataFrame:
+    """Box-score rows of the greatest season that has any, before they are deduplicated or joined.
+
+    The season is found from the columns game_id and min alone; the wide scan
+    then keeps only that season's games. With ``played`` a season counts from
+    its first row with playing time.
+    """
+    games = game_dimension(headers)
+    if modelling_only:
+        games = games.where(counts_for_modelling("game_type"))
+    games = games.select("game_id", "season_id")
+    held = box.select("game_id", "min") if played else box.select("game_id")
+    held = held.where(seconds_played("min") > 0) if played else held
+    top = games.join(held.select("game_id"), "game_id", "left_semi").agg(F.max("season_id").alias("season_id"))
+    return box.join(games.join(F.broadcast(top), "season_id", "left_semi"), "game_id", "left_semi")
+
+
 def player_games(trad: DataFrame, headers: DataFrame, stats: list[str] | None = None,
                  extra: list[str] | None = None, modelling_only: bool = True) -> DataFrame:
     """Distinct player games with a header, played or not.
@@ -226,3 +233,51 @@ def quality_summary(df: DataFrame, table_name: str, keys: list[str],
 def unparseable_minutes(df: DataFrame) -> DataFrame:
     """Rows whose minutes text is present but has no accepted form (the quarantine)."""
     return df.where(F.col("min").isNotNull() & ~minutes_format_ok("min"))
+
+
+def reconciled_scores(headers: DataFrame, lines: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
+    """Team points of every completed game by line score, its periods, team box score and player box scores.
+
+    ``status`` is 'missing' if a source has no points, 'equal' if all four
+    agree and 'different' otherwise.
+    """
+    keys = ["game_id", "team_id"]
+    sides = game_dimension(headers).where("completed").select(
+        "game_id", F.explode(F.array_distinct(F.array("home_team_id", "visitor_team_id"))).alias("team_id"))
+    line = lines.groupBy(*keys).agg(F.max(F.struct("fetched_at", "pts", *PERIODS)).alias("last"))
+    periods = F.filter(F.array(*[F.col(f"last.{p}") for p in PERIODS]), lambda p: p.isNotNull())
+    line = line.select(*keys, F.col("last.pts").cast("long").alias("line_pts"), F.when(
+        F.size(periods) > 0, F.aggregate(periods, F.lit(0).cast("long"), lambda total, p: total + p)).alias("period_pts"))
+    team = teams.groupBy(*keys).agg(F.max("pts").alias("box_pts"))
+    player = players.groupBy(*keys, "player_id").agg(F.max("pts").alias("pts")).groupBy(*keys).agg(
+        F.sum("pts").alias("player_pts"))
+    rows = sides.join(line, keys, "left").join(team, keys, "left").join(player, keys, "left")
+    points = ["line_pts", "period_pts", "box_pts", "player_pts"]
+    missing = F.greatest(*[F.col(p).isNull() for p in points])
+    equal = F.least(*points) == F.greatest(*points)
+    return rows.select(*keys, *points, F.when(missing, "missing").when(equal, "equal").otherwise("different").alias("status"))
+
+
+POSITIONS = ["Guard", "Forward", "Center"]
+
+
+def allowed_by_position(played: DataFrame, info: DataFrame, games: DataFrame, n: int = 20) -> DataFrame:
+    """Fantasy points that each team allowed to each position, and their mean over its ``n`` games before.
+
+    ``played`` are played player games with fp; a player counts for every
+    position that the profile names. Means stay within a season.
+    """
+    ensure_checkpoint_dir(played.sparkSession)
+    fp = F.coalesce("fp", F.lit(0.0))
+    scored = played.join(info.select(F.col("person_id").alias("player_id"), "position").dropDuplicates(["player_id"]),
+                         "player_id", "left").groupBy("game_id", F.col("team_id").alias("opponent_team_id")).agg(
+        *[F.sum(F.when(F.col("position").contains(p), fp).otherwise(0.0)).alias(p) for p in POSITIONS]).checkpoint()
+    sides = home_away_sides(games.where("home_team_id != visitor_team_id")).join(
+        games.select("game_id", "season_id"), "game_id").join(scored.select("game_id"), "game_id", "left_semi")
+    rows = sides.join(scored, ["game_id", "opponent_team_id"], "left").na.fill(0.0, POSITIONS)
+    rows = bounded_windows(rows, TEAM_SERIES, ORDER, n, lambda w: {
+        f"{p}_mean": F.avg(p).over(w.rowsBetween(-n, -1)) for p in POSITIONS})
+    return rows.select("game_id", "game_date", "season_id", "team_id", "opponent_team_id", F.explode(F.array(*[
+        F.struct(F.lit(p).alias("position"), F.col(p).alias("fp_allowed"), F.col(f"{p}_mean").alias("allowed_mean20"))
+        for p in POSITIONS])).alias("own")).select(
+        "game_id", "game_date", "season_id", "team_id", "opponent_team_id", "own.*")

@@ -7,10 +7,13 @@ spaces matter); ``unmatched_names`` reports the names that such joins lose.
 
 from __future__ import annotations
 
+import unicodedata
 from html.entities import name2codepoint
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from courtline.functions.text import position_flags
 from courtline.operators.boxscores import dedupe_by_key
@@ -103,23 +106,59 @@ def active_roster(roster: DataFrame, statuses: DataFrame) -> DataFrame:
         F.coalesce("_starter", F.lit(False)).alias("starter"))
 
 
-def fold_name(name: Column) -> Column:
-    """Case-folded, trimmed name for a loose comparison (German sharp s folds to 'ss')."""
-    trimmed = F.regexp_replace(name, r"^\s+|\s+$", "")
-    return F.replace(F.lower(trimmed), F.lit("ß"), F.lit("ss"))
+@F.pandas_udf(StringType())
+def case_folded(names: pd.Series) -> pd.Series:
+    """Names by full Unicode case folding, without outer white space."""
+    return names.map(lambda name: name.strip().casefold(), na_action="ignore")
+
+
+@F.pandas_udf(StringType())
+def folded_name(names: pd.Series) -> pd.Series:
+    """Names without accents, letter case and surplus white space; suffixes and punctuation stay."""
+    def fold(name: str) -> str:
+        plain = "".join(c for c in unicodedata.normalize("NFKD", name) if unicodedata.category(c) != "Mn")
+        return " ".join(plain.casefold().split())
+    return names.map(fold, na_action="ignore")
+
+
+def _slate_names(salaries: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Distinct (slate_date, source, name) of the salary files and lineup pages."""
+    return salaries.select("slate_date", F.lit("salaries").alias("source"), "name").unionByName(
+        statuses.select("slate_date", F.lit("lineup_page").alias("source"), F.col("player_name").alias("name"))).distinct()
+
+
+def resolved_names(salaries: DataFrame, statuses: DataFrame, roster: DataFrame) -> DataFrame:
+    """(slate_date, source, name, match, player_id) of every name on a slate.
+
+    A name is matched with the slate's roster exactly, or else by its folded
+    form. ``match`` says how: 'exact', 'folded', 'ambiguous' if several
+    players have the matching name, or 'none'.
+    """
+    players = roster.select("slate_date", "player", "player_id").distinct().withColumn("folded", folded_name("player"))
+
+    def found(by: str, prefix: str) -> DataFrame:
+        return players.groupBy("slate_date", by).agg(F.min("player_id").alias(f"{prefix}_id"),
+                                                     F.max("player_id").alias(f"{prefix}_last"))
+
+    rows = (_slate_names(salaries, statuses).withColumn("folded", folded_name("name"))
+            .join(found("player", "exact").withColumnRenamed("player", "name"), ["slate_date", "name"], "left")
+            .join(found("folded", "folded"), ["slate_date", "folded"], "left"))
+    first, last = F.coalesce("exact_id", "folded_id"), F.when(
+        F.col("exact_id").isNull(), F.col("folded_last")).otherwise(F.col("exact_last"))
+    return rows.select(
+        "slate_date", "source", "name",
+        F.when(first.isNull(), "none").when(first != last, "ambiguous").when(F.col("exact_id").isNull(), "folded")
+        .otherwise("exact").alias("match"), F.when(first == last, first).alias("player_id"))
 
 
 def unmatched_names(salaries: DataFrame, statuses: DataFrame, roster: DataFrame) -> DataFrame:
     """Salary and lineup-page names with no exact roster name on their slate."""
-    names = (salaries.select("slate_date", F.lit("salaries").alias("source"), "name")
-             .unionByName(statuses.select("slate_date", F.lit("lineup_page").alias("source"),
-                                          F.col("player_name").alias("name")))
-             .distinct())
+    names = _slate_names(salaries, statuses)
     exact = roster.select("slate_date", F.col("player").alias("name")).distinct()
-    folded = (roster.select("slate_date", fold_name(F.col("player")).alias("_fold")).distinct()
+    folded = (roster.select("slate_date", case_folded("player").alias("_fold")).distinct()
               .withColumn("casefold_match", F.lit(True)))
     missing = names.join(exact, ["slate_date", "name"], "left_anti")
-    return (missing.withColumn("_fold", fold_name(F.col("name")))
+    return (missing.withColumn("_fold", case_folded("name"))
             .join(folded, ["slate_date", "_fold"], "left")
             .select("slate_date", "source", "name",
                     F.coalesce("casefold_match", F.lit(False)).alias("casefold_match")))
@@ -183,30 +222,35 @@ def latest_before(probes: DataFrame, events: DataFrame, key: str, probe_date: st
         *[F.col(f"_last.{c}").alias(c) for c in carried])
 
 
-def season_mean_before(played: DataFrame, slate_names: DataFrame) -> DataFrame:
-    """Baseline prediction: a player's mean fp over the season's games before the slate.
+def season_means(played: DataFrame, probes: DataFrame) -> DataFrame:
+    """``probes`` with the player's newest name, mean fp and games of the season before the slate.
 
     ``played`` holds one season's played games (player_id, player_name,
-    game_date, game_id, fp); ``slate_names`` the (slate_date, name) pairs to
-    price. Candidates are the player ids that ever carried the name; each
-    keeps the slate only if the name of its latest game before the slate is
-    that name. Returns (slate_date, player_id, player_name, predicted_fp,
-    n_games).
+    game_date, game_id, fp); ``probes`` has slate_date and player_id. A player
+    without games before the slate has nulls.
     """
     ordered = Window.partitionBy("player_id").orderBy("game_date", "game_id").rowsBetween(
         Window.unboundedPreceding, 0)
     running = played.select("player_id", "player_name", "game_date", "game_id",
-                            F.sum("fp").over(ordered).alias("sum_fp"),
-                            F.count("fp").over(ordered).alias("n_fp"),
+                            F.avg("fp").over(ordered).alias("predicted_fp"),
                             F.count(F.lit(1)).over(ordered).alias("n_games"))
+    return latest_before(probes, running, "player_id", "slate_date", "game_date", ["game_id"],
+                         ["player_name", "predicted_fp", "n_games"])
+
+
+def season_mean_before(played: DataFrame, slate_names: DataFrame) -> DataFrame:
+    """Baseline prediction: a player's mean fp over the season's games before the slate.
+
+    ``slate_names`` has the (slate_date, name) pairs to price. Candidates are
+    the player ids that ever carried the name; each keeps the slate only if
+    the name of its latest game before the slate is that name. Returns
+    (slate_date, player_id, player_name, predicted_fp, n_games).
+    """
     names = played.select("player_id", F.col("player_name").alias("name")).distinct()
     candidates = slate_names.select("slate_date", "name").distinct().join(names, "name")
-    state = latest_before(candidates.select("slate_date", "player_id", "name"), running, "player_id",
-                          "slate_date", "game_date", ["game_id"],
-                          ["player_name", "sum_fp", "n_fp", "n_games"])
+    state = season_means(played, candidates.select("slate_date", "player_id", "name"))
     return state.where(F.col("player_name") == F.col("name")).select(
-        "slate_date", "player_id", "player_name",
-        (F.col("sum_fp") / F.col("n_fp")).alias("predicted_fp"), "n_games")
+        "slate_date", "player_id", "player_name", "predicted_fp", "n_games")
 
 
 def salary_rows(salaries: DataFrame) -> DataFrame:

@@ -32,6 +32,19 @@ GAME_HEADER = _fields(
     ("home_team_wins", IntegerType()), ("home_team_losses", IntegerType()),
     ("fetched_at", TimestampType()))
 
+SERIES_STANDINGS = _fields(
+    ("game_id", StringType()), ("home_team_id", LongType()), ("visitor_team_id", LongType()),
+    ("game_date_est", StringType()), ("home_team_wins", IntegerType()),
+    ("home_team_losses", IntegerType()), ("series_leader", StringType()), ("fetched_at", TimestampType()))
+
+# Points by period: four quarters and up to ten overtimes.
+PERIODS = [f"pts_qtr{i}" for i in range(1, 5)] + [f"pts_ot{i}" for i in range(1, 11)]
+
+LINE_SCORE = _fields(
+    ("game_id", StringType()), ("team_id", LongType()), ("game_date_est", StringType()),
+    ("team_abbreviation", StringType()), ("team_city_name", StringType()), ("team_name", StringType()),
+    *[(name, IntegerType()) for name in PERIODS], ("pts", IntegerType()), ("fetched_at", TimestampType()))
+
 PLAYER_BOX_TRAD = _fields(
     ("game_id", StringType()), ("team_id", LongType()), ("team_abbreviation", StringType()),
     ("player_id", LongType()), ("player_name", StringType()), ("start_position", StringType()),
@@ -71,6 +84,8 @@ EXCLUSIONS = _fields(("slate_date", DateType()), ("scenario_id", LongType()),
 RAW_TABLES = {
     "teams": TEAMS,
     "game_header": GAME_HEADER,
+    "series_standings": SERIES_STANDINGS,
+    "line_score": LINE_SCORE,
     "player_box_trad": PLAYER_BOX_TRAD,
     "player_box_adv": PLAYER_BOX_ADV,
     "team_box_trad": TEAM_BOX_TRAD,

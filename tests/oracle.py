@@ -8,8 +8,8 @@ import os
 
 import duckdb
 
-TABLES = ["teams", "game_header", "player_box_trad", "player_box_adv", "team_box_trad",
-          "team_box_adv", "player_info", "roster", "salaries", "lineup_pages", "exclusions"]
+TABLES = ["teams", "game_header", "series_standings", "line_score", "player_box_trad",
+          "player_box_adv", "team_box_trad", "team_box_adv", "player_info", "roster", "salaries", "lineup_pages", "exclusions"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

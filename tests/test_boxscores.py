@@ -17,6 +17,8 @@ CASES = [
     (jobs.label_transforms, jobs.LABEL_TRANSFORMS_SQL),
     (jobs.season_split, jobs.SEASON_SPLIT_SQL),
     (jobs.player_history, jobs.PLAYER_HISTORY_SQL),
+    (jobs.score_reconciliation, jobs.SCORE_RECONCILIATION_SQL),
+    (jobs.opponent_allowed_by_position, jobs.OPPONENT_ALLOWED_BY_POSITION_SQL),
 ]
 
 
@@ -74,10 +76,10 @@ def test_box_jobs_on_dirty_tables_match_reference_sql(spark):
         assert_matches(job(spark, odd), odd, sql)
 
 
-def test_known_bad_rows_are_excluded(spark):
-    from courtline.operators.boxscores import corrections_table, exclude_records
+def test_listed_corrections_are_excluded(spark):
+    from courtline.operators.boxscores import exclude_records
     # Made-up rows for the test; the first is the listed bad row.
-    df = spark.createDataFrame([("0020700367", 1890, 1.0), ("0020700367", 7, 2.0), ("1", 1890, 3.0)],
-                               "game_id string, player_id long, pts double")
-    kept = {(r.game_id, r.player_id) for r in exclude_records(df, corrections_table(spark)).collect()}
-    assert kept == {("0020700367", 7), ("1", 1890)}
+    df = spark.createDataFrame([("a", 1890, 1.0), ("a", 7, 2.0), ("1", 1890, 3.0)], "game_id string, player_id long, pts double")
+    corrections = spark.createDataFrame([("a", 1890)], "game_id string, player_id long")
+    kept = {(r.game_id, r.player_id) for r in exclude_records(df, corrections).collect()}
+    assert kept == {("a", 7), ("1", 1890)}

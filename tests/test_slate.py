@@ -75,3 +75,18 @@ def test_as_of_from_each_dates_last_event_equals_plain(spark):
     plain = sorted(map(repr, map(tuple, ops.latest_before(*args).collect())))
     hot = sorted(map(repr, map(tuple, ops.latest_before(*args, many_a_day=True).collect())))
     assert plain == hot
+
+
+def test_names_resolve_exactly_then_folded(spark):
+    # Made-up names.
+    roster = spark.createDataFrame([("d", "Yavon Bellé III", 1), ("d", "Ro Briow", 2), ("d", "Al Straße", 3), ("d", "AL STRASSE", 4),
+                                    ("d", "Two Men", 5), ("d", "Two Men", 6), ("e", "Other Day", 7)],
+                                   "slate_date string, player string, player_id long")
+    salaries = spark.createDataFrame([("d", n) for n in ("YAVON  BELLE III ", "Ro Briow Jr.", "Al Straße", "al strasse", "Two Men",
+                                                         "Other Day", "Ro Briow", "Ro Briow", "")], "slate_date string, name string")
+    pages = spark.createDataFrame([("d", "Ro\u00a0Briow")], "slate_date string, player_name string")
+    got = {(r.source, r.name): (r.match, r.player_id) for r in ops.resolved_names(salaries, pages, roster).collect()}
+    assert got == {("salaries", "YAVON  BELLE III "): ("folded", 1), ("salaries", "Ro Briow Jr."): ("none", None),
+                   ("salaries", "Al Straße"): ("exact", 3), ("salaries", "al strasse"): ("ambiguous", None),
+                   ("salaries", "Two Men"): ("ambiguous", None), ("salaries", "Other Day"): ("none", None),
+                   ("salaries", "Ro Briow"): ("exact", 2), ("salaries", ""): ("none", None), ("lineup_page", "Ro\u00a0Briow"): ("folded", 2)}
