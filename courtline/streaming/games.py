@@ -69,34 +69,34 @@ def store_completed_games(spark: SparkSession, source: str, schema: StructType,
 
 
 def upsert_box_scores(spark: SparkSession, source: str, schema: StructType, table: str,
-                      checkpoint: str, keys: list[str], buckets: int = 16,
-                      files_per_batch: int = 1) -> None:
-    """Keep one current row per key in ``table`` from box-score files landing in ``source``.
-
-    The table holds whole rows, partitioned by a hash bucket of the first key.
-    Each batch is merged with the stored rows of the buckets it touches, and
-    the merge keeps, per key, the copy chosen by ``dedupe_by_key`` (most
-    values present, then greatest values). That choice does not depend on the
-    order in which copies arrive, so replays, restarts and late copies all
-    end in the same table. Only the touched buckets are rewritten (dynamic
-    partition overwrite); the merged rows are checkpointed first, because a
-    job cannot overwrite what it reads.
-    """
-    ensure_checkpoint_dir(spark)
-    bucket = F.pmod(F.xxhash64(F.col(keys[0])), F.lit(buckets)).cast("int")
-    columns = schema.fieldNames()
+                      checkpoint: str, keys: list[str], files_per_batch: int = 1) -> None:
+    """Add box-score files landing in ``source`` to ``table``, of which :func:`current_box_scores` reads one row per key.
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.select(*columns).withColumn("bucket", bucket)
-        if _table_exists(spark, table):
-            touched = fresh.select("bucket").distinct()
-            current = spark.read.parquet(table).join(touched, "bucket", "left_semi")
-            fresh = current.select(*columns, "bucket").unionByName(fresh)
-        merged = dedupe_by_key(fresh, keys).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(table))
+    Each batch is written to a folder of its own, named by its number, so what
+    it writes doesn't grow with the table and no stored row is ever replaced.
+    A batch that was stopped or is replayed writes its own folder anew.
+    """
+    def store(batch: DataFrame, batch_id: int) -> None:
+        dedupe_by_key(batch.select(*schema.fieldNames()), keys).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     query = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-             .parquet(source).writeStream.foreachBatch(merge)
+             .parquet(source).writeStream.foreachBatch(store)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def current_box_scores(spark: SparkSession, table: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """One row per key over all batches: the copy with most values present, then greatest values.
+
+    The choice doesn't depend on the order in which copies arrived.
+    """
+    return dedupe_by_key(spark.read.schema(schema).parquet(table).select(*schema.fieldNames()), keys)
+
+
+def compact_box_scores(spark: SparkSession, table: str, to: str, schema: StructType, keys: list[str]) -> None:
+    """Merge all batches by key into the new table ``to``, which later batches can go on from.
+
+    The merged rows come before every batch number, so a replayed batch never
+    replaces them.
+    """
+    current_box_scores(spark, table, schema, keys).write.parquet(f"{to}/batch=-1")
