@@ -19,7 +19,7 @@ _JOINED = 200
 
 _VALUE = np.random.default_rng(20240301).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.zeros(256, bool)
-_SPACE[[32, *range(9, 14), *range(28, 32)]] = True
+_SPACE[[32, *range(9, 14)]] = True
 _ALNUM = np.zeros(256, bool)
 _ALNUM[[*b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"]] = True
 
@@ -63,11 +63,11 @@ class Encoder:
 
     A byte-level tokenizer first splits a text into words, and its tokens never
     cross a split. So the text is cut at places where it always splits (before
-    the space of a word, around line ends, before the full stop or comma after
-    a word), each different piece is encoded once, and its ids are looked up
-    from then on by a 64-bit hash. Texts with a space among other white space,
-    where the splits depend on more, and all texts under a tokenizer of another
-    kind, are encoded whole.
+    the space of a word, around white space, before its last character if a word
+    follows, before the full stop or comma after a word), each different piece
+    is encoded once, and its ids are looked up from then on by a 64-bit hash.
+    Texts with white space beyond ASCII or separator control characters, and
+    all texts under a tokenizer of another kind, are encoded whole.
     """
 
     def __init__(self, content: str):
@@ -147,8 +147,9 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     text_end = np.zeros(len(data) + 1, bool)
     text_end[offsets] = True
     space = _SPACE[data]
-    before, after = np.r_[True, space[:-1]] | text_end[:-1], np.r_[space[1:], True] | text_end[1:]
-    unclear = (data == 32) & before & after
+    begins = space & (~np.r_[False, space[:-1]] | text_end[:-1])
+    last = space & ~np.r_[space[1:], True] & ~text_end[1:]
+    unclear = (data >= 28) & (data <= 31)
     wide = np.flatnonzero((data == 0xC2) | ((data >= 0xE1) & (data <= 0xE3)))
     if len(wide):  # white space beyond ASCII
         second, third = (data[np.minimum(wide + i, len(data) - 1)] for i in (1, 2))
@@ -160,7 +161,7 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
                          | ((lead == 0xE3) & (second == 0x80) & (third == 0x80)))
     whole = np.zeros(len(offsets) - 1, bool)
     whole[np.searchsorted(offsets, np.flatnonzero(unclear), "right") - 1] = True
-    cut = (data == 32) | (space & ~before)
+    cut = begins | last
     cut[1:] |= (space[:-1] & (data[:-1] != 32) & ~space[1:] & (data[1:] != 32)) | (
         ((data[1:] == 44) | (data[1:] == 46)) & _ALNUM[data[:-1]])
     cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True

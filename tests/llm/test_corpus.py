@@ -161,6 +161,9 @@ def test_encoding_by_pieces_equals_encoding_whole_texts():
     import pyarrow as pa
     odd = ["a  b", "a   b", "a \nb", "a\n b", "x  ", " ", "don't  <|endoftext|> a.b,c", "x  y", "“q” – r", "3.5 4,5 ..", "a\x1c b", "a  b\t\tc"]
     encoder = tokens.Encoder(tokens.tokenizer_file())
+    odd += ["a\n\nb", "a\n\n\nb", "a.\n\n b", "a \n\n", "\n\na", "a\r\n\r\nb", "a\n    b", "a\t \n.b"]
+    rng = random.Random(12)
+    odd += ["".join(rng.choice("  \n\n\t\rab.,'1é\x1c") for _ in range(rng.randrange(20))) for _ in range(500)]
     whole = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in odd]
     assert [ids[:-1].tolist() for ids in tokens.document_ids(pa.array(odd), tokens.tokenizer_file())] == whole
 
