@@ -1,18 +1,19 @@
-"""Removal of passages that repeat across documents, by pairwise alignment.
-
-Texts are cut into lines, and lines into sentences (a passage may stand inside
-a longer line). Documents that overlap are found through the lines they share:
-each line leads from every later document to the first one that holds it, so
-a line is as good a link when thousands hold it as when two do, and the pairs
-of documents grow with the lines, not with their square. Each pair that shares
-enough is aligned with a patience diff, and long common blocks are deleted
-from the later document. The first holder keeps its text.
+"""Removal of passages that repeat across documents, whatever their place in a line.
+
+A passage is a run of at least ``BLOCK_WORDS`` words. Every run of exactly that
+many words is hashed, from each word on, and a word goes if one of the runs it
+stands in occurs in an earlier document. So no common passage is missed: not if
+it starts within a sentence, stands twice or in another order, or if its parts
+occurred earlier one by one. The first holder of a run keeps it.
+
+There are nearly as many runs as words. They travel in packed parts, by hash to
+find the first holders and by document on the way back, and each part is one
+row for Spark. A run held by many documents costs a place for each of them,
+never one for each pair.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,102 +22,113 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.tables import stored, texts
-from courtline.llm.text import sentences, text_blocks
+from courtline.llm.text import Words, mix, powers, ranges, text_blocks
 
-#: Words that an aligned block must have to be deleted.
+#: Words that a common passage must have to be deleted.
 BLOCK_WORDS = 25
-LINES = "doc_id long, version long, line array<long>, words array<int>, start array<int>"
+#: Bits of a hash that name the part it travels in, by run and by document.
+_RUN_BITS, _DOC_BITS = 10, 8
+_CHUNK = 1 << 21
+PARTS = "part int, first_id long, steps binary, runs binary"
+
+
+def run_starts(words: Words, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``least`` words, and where those of each text begin."""
+    power, inverse = powers(len(words.hashes))
+    total = np.r_[np.zeros(1, np.uint64), np.cumsum(words.hashes * power, dtype=np.uint64)]
+    count = np.maximum(np.diff(words.first) - least + 1, 0)
+    start = ranges(words.first[:-1], count)
+    return mix((total[start + least] - total[start]) * inverse[start]), np.r_[0, np.cumsum(count)]
+
+
+def _packed(runs: np.ndarray, ids: np.ndarray, part: np.ndarray) -> pa.RecordBatch:
+    """A row for each part: its runs by rising doc_id, and the steps from id to id."""
+    order = np.argsort(ids, kind="stable")
+    order = order[np.argsort(part[order], kind="stable")]
+    runs, ids, part = runs[order], ids[order], part[order]
+    edge = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][: len(part)])
+    steps = []
+    for low, high in zip(edge, np.r_[edge[1:], len(part)]):
+        step = np.diff(ids[low: high].view(np.uint64), prepend=ids[low: low + 1].view(np.uint64))
+        steps.append(step.astype(np.min_scalar_type(step.max())).tobytes())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(part[edge].astype(np.int32)), pa.array(ids[edge]), pa.array(steps, pa.binary()),
+         pa.array([r.tobytes() for r in np.split(runs, edge[1:])] if len(edge) else [], pa.binary())],
+        ["part", "first_id", "steps", "runs"])
+
+
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """(runs, doc_ids) of packed rows."""
+    runs, ids = [], []
+    for first, steps, own in zip(*(table[name] for name in ("first_id", "steps", "runs"))):
+        runs.append(np.frombuffer(own.as_buffer(), np.uint64))
+        step = np.frombuffer(steps.as_buffer(), f"u{len(steps.as_buffer()) // len(runs[-1])}")
+        ids.append(first.as_py() + np.cumsum(step, dtype=np.uint64).view(np.int64))
+    return np.concatenate(runs), np.concatenate(ids)
+
+
+def _runs(least: int):
+    def packed(held):
+        runs, ids = (np.concatenate(column) for column in zip(*held))
+        return _packed(runs, ids, (runs >> np.uint64(64 - _RUN_BITS)).astype(np.uint16))
 
-
-def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash, words and first byte of every line; ``start`` ends with the text's length."""
-    for batch in batches:
-        for low, high, words in text_blocks(batch.column("text")):
-            first, hashes, offset = sentences(words)
-            count = np.diff(np.r_[first, len(words.start)]).astype(np.int32)
-            rows = []
-            for i in range(high - low):
-                own = slice(offset[i], offset[i + 1])
-                begin = words.start[first[own]] - words.offsets[i]
-                begin[:1] = 0
-                rows.append(np.r_[begin, words.offsets[i + 1] - words.offsets[i]].astype(np.int32))
-            where = pa.array(offset.astype(np.int32))
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").slice(low, high - low), batch.column("version").slice(low, high - low),
-                pa.ListArray.from_arrays(where, pa.array(hashes.view(np.int64))),
-                pa.ListArray.from_arrays(where, pa.array(count)),
-                pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum([len(r) for r in rows])].astype(np.int32)),
-                                         pa.array(np.concatenate(rows)))],
-                ["doc_id", "version", "line", "words", "start"])
-
-
-def _longest_rising(values: list[int]) -> list[int]:
-    """Places of a longest strictly rising subsequence."""
-    tails, at, before = [], [], []
-    for i, value in enumerate(values):
-        k = bisect_left(tails, value)
-        tails[k: k + 1] = [value]
-        at[k: k + 1] = [i]
-        before.append(at[k - 1] if k else -1)
-    out, i = [], at[-1] if at else -1
-    while i >= 0:
-        out.append(i)
-        i = before[i]
-    return out[::-1]
-
-
-def patience_diff(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Aligned places (in a, in b), both rising, of equal lines.
-
-    Lines that occur once on either side are matched in the longest common
-    order; matches grow over equal neighbours, and the gaps are aligned alike.
-    """
-    aligned, gaps = [], [(0, len(a), 0, len(b))]
-    while gaps:
-        a0, a1, b0, b1 = gaps.pop()
-        while a0 < a1 and b0 < b1 and a[a0] == b[b0]:
-            aligned.append((a0, b0))
-            a0, b0 = a0 + 1, b0 + 1
-        while a0 < a1 and b0 < b1 and a[a1 - 1] == b[b1 - 1]:
-            a1, b1 = a1 - 1, b1 - 1
-            aligned.append((a1, b1))
-        if a0 == a1 or b0 == b1:
-            continue
-        in_a, in_b = Counter(a[a0:a1]), Counter(b[b0:b1])
-        place = {line: i for i, line in enumerate(a[a0:a1], a0) if in_a[line] == 1 and in_b[line] == 1}
-        common = [(place[line], j) for j, line in enumerate(b[b0:b1], b0) if line in place]
-        anchors = [common[i] for i in _longest_rising([i for i, _ in common])]
-        if anchors:
-            aligned += anchors
-            edges = [(a0 - 1, b0 - 1), *anchors, (a1, b1)]
-            gaps += [(i + 1, k, j + 1, m) for (i, j), (k, m) in zip(edges, edges[1:])]
-    return sorted(aligned)
-
-
-def common_blocks(a: list[int], b: list[int], words: list[int], least: int) -> list[int]:
-    """Places in b that lie in aligned blocks of at least ``least`` words."""
-    found, block = [], []
-    for i, j in [*patience_diff(a, b), (-2, -2)]:
-        if block and (i, j) != (block[-1][0] + 1, block[-1][1] + 1):
-            if sum(words[k] for _, k in block) >= least:
-                found += [k for _, k in block]
-            block = []
-        block.append((i, j))
-    return found
-
-
-def _aligned(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            # Row by row: a batch of long texts is many times larger as Python objects.
-            columns = [batch.column(name) for name in ("first_line", "line", "words")]
-            drop = [common_blocks(*(c[i].values.to_pylist() for c in columns), least) for i in range(batch.num_rows)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("version"), pa.array(drop, pa.list_(pa.int32()))],
-                ["doc_id", "version", "drop"])
+            ids = batch.column("doc_id").to_numpy()
+            for low, high, words in text_blocks(batch.column("text")):
+                runs, first = run_starts(words, least)
+                held.append((runs, np.repeat(ids[low: high], np.diff(first))))
+                size += len(runs)
+                if size >= _CHUNK:
+                    yield packed(held)
+                    held, size = [], 0
+        if size:
+            yield packed(held)
     return run
 
 
+def _held_earlier(table: pa.Table) -> pa.Table:
+    """The runs of a part that a document with a smaller doc_id holds too, dealt out by document."""
+    runs, ids = _unpacked(table)
+    order = np.argsort(runs)
+    runs, ids = runs[order], ids[order]
+    edge = np.flatnonzero(np.r_[True, runs[1:] != runs[:-1]])
+    later = ids > np.repeat(np.minimum.reduceat(ids, edge), np.diff(np.r_[edge, len(runs)]))
+    runs, ids = runs[later], ids[later]
+    return pa.Table.from_batches([_packed(runs, ids, (mix(ids.view(np.uint64)) >> np.uint64(64 - _DOC_BITS)).astype(np.uint16))])
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    runs, ids = _unpacked(table)
+    order = np.argsort(ids, kind="stable")
+    runs, ids = runs[order], ids[order]
+    edge = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+    return pa.table({"__id": ids[edge], "__runs": pa.array([r.tobytes() for r in np.split(runs, edge[1:])], pa.binary())})
+
+
+def _without_runs(least: int):
+    def cut(text: pa.Array, known: pa.Array) -> pa.Array:
+        kept, removed = [], []
+        for low, high, words in text_blocks(text):
+            runs, first = run_starts(words, least)
+            for i in range(high - low):
+                begin, end = words.offsets[i], words.offsets[i + 1]
+                start = np.r_[words.start[words.first[i]: words.first[i + 1]], end]
+                own = np.frombuffer(known[low + i].as_buffer() or b"", np.uint64)
+                hit = np.flatnonzero(np.isin(runs[first[i]: first[i + 1]], own))
+                change = np.zeros(len(start) + 1, np.int64)
+                change[hit] += 1
+                change[hit + least] -= 1
+                gone = np.cumsum(change) > 0
+                edges = start[np.flatnonzero(gone[1:] != gone[:-1]) + 1].tolist()
+                edges = [begin, *[begin] * bool(gone[0]), *edges, end]
+                kept.append(b"".join(words.data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2])).decode())
+                removed.append(int(gone.sum()))
+        return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(removed, pa.int64())], ["text", "removed"])
+    return cut
+
+
 def remove_repeated_passages(docs: DataFrame, least: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` with repeated passages deleted, and ``removed_words`` added.
 
@@ -126,31 +138,12 @@ def remove_repeated_passages(docs: DataFrame, least: int = BLOCK_WORDS) -> DataF
     compared with each other. A column ``removed_words`` is replaced; all
     other columns are kept.
     """
-    version = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    lines = stored(texts(docs).where("doc_id is not null and text != ''").withColumn("version", version)
-                   .mapInArrow(_lines, LINES).dropDuplicates(["doc_id", "version"]), "lines")
-    held = lines.select("doc_id", F.explode(F.arrays_zip("line", "words")).alias("own")).select(
-        "doc_id", F.col("own.line").alias("line"), F.col("own.words").alias("words"))
-    # Stored, so that the join below deals both sides out itself and can split frequent lines.
-    first = stored(held.groupBy("line").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where(
-        "first_id < last_id"), "first-holders")
-    pairs = stored(held.join(first.select("line", "first_id"), "line").where("doc_id > first_id").groupBy("doc_id", "first_id")
-                   .agg(F.sum("words").alias("shared")).where(F.col("shared") >= least // 2).drop("shared"), "overlaps")
-    removed = pairs.join(lines, "doc_id").join(
-        lines.select(F.col("doc_id").alias("first_id"), F.col("line").alias("first_line")), "first_id").select(
-        "doc_id", "version", "line", "words", "first_line").mapInArrow(
-        _aligned(least), "doc_id long, version long, drop array<int>").where(F.size("drop") > 0)
-    removed = stored(removed.groupBy("doc_id", "version").agg(
-        F.array_distinct(F.flatten(F.collect_list("drop"))).alias("drop")), "removed").join(
-        lines.select("doc_id", "version", "start", "words"), ["doc_id", "version"]).select(
-        F.col("doc_id").alias("__id"), F.col("version").alias("__version"), F.struct("start", "drop", "words").alias("__cut"))
-
-    cut = F.col("__cut")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(cut["words"]) - 1), cut["drop"])
-    piece = lambda i: F.col("text").cast("binary").substr(
-        F.get(cut["start"], i) + 1, F.get(cut["start"], i + 1) - F.get(cut["start"], i)).cast("string")
-    joined = docs.drop("removed_words").join(
-        removed, (F.col("doc_id").cast("long") == F.col("__id")) & (version == F.col("__version")), "left")
-    return joined.withColumn("text", F.when(cut.isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, piece), ""))).withColumn(
-        "removed_words", F.coalesce(F.aggregate(F.transform(cut["drop"], lambda i: F.get(cut["words"], i)), F.lit(0).cast("long"),
-                                                lambda total, n: total + n), F.lit(0))).drop("__id", "__version", "__cut")
+    # Stored, as the packed runs take more disk than the texts and can go before these are joined.
+    repeated = stored(texts(docs).where("doc_id is not null and text != ''").mapInArrow(_runs(least), PARTS).groupBy(
+        "part").applyInArrow(_held_earlier, PARTS).groupBy("part").applyInArrow(_by_document, "__id long, __runs binary"),
+        "repeated-runs", release=True)
+    cut = F.arrow_udf(_without_runs(least), "text string, removed long")
+    joined = docs.drop("removed_words").join(repeated, F.col("doc_id").cast("long") == F.col("__id"), "left")
+    joined = joined.withColumn("__cut", cut(F.when(F.col("__id").isNotNull(), F.col("text").cast("string")), "__runs"))
+    return joined.withColumn("text", F.when(F.col("__id").isNull(), F.col("text")).otherwise(F.col("__cut.text"))).withColumn(
+        "removed_words", F.coalesce("__cut.removed", F.lit(0).cast("long"))).drop("__id", "__runs", "__cut")

@@ -9,20 +9,29 @@ from pyspark.sql import functions as F
 
 from courtline.config import checkpoint_root
 
+_RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` under ``root``, by any path that Spark can read."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, release: bool = False) -> DataFrame:
     """Write a table to the shared checkpoint folder and read it back.
 
     Later steps then start from files that outlive any executor, and a table
-    that is used several times is computed once.
+    that is used several times is computed once. With ``release`` Spark drops
+    the shuffle files of the write when it ends, not when memory runs short.
     """
     path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(_RELEASE)
+    conf.set(_RELEASE, str(release or before == "true").lower())
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_RELEASE, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

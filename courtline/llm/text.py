@@ -1,4 +1,4 @@
-"""64-bit hashes of words, shingles and sentences of Arrow text columns.
+"""64-bit hashes of words and shingles of Arrow text columns.
 
 The functions work on the bytes of a whole column at once, so the cost per
 word is a few numpy operations. A word is a run of characters other than the
@@ -145,27 +145,3 @@ def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
         hashes, first = shingle_hashes(words)
         for i in range(high - low):
             yield low + i, np.unique(hashes[first[i]: first[i + 1]])
-
-
-def sentences(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut texts into lines, and lines into sentences.
-
-    Returns for each piece its first word, its hash, and for each text where
-    its pieces begin. A piece ends with its line or with ``.``, ``!`` or ``?``
-    before white space. Letter case and the white space between words don't
-    change a hash.
-    """
-    start, data = words.start, words.data
-    if not len(start):
-        return start, np.zeros(0, np.uint64), np.zeros(len(words.first), np.int64)
-    space = _SPACE[data]
-    line = np.r_[0, np.cumsum(data == 10)]
-    ends = np.flatnonzero(~space & np.r_[space[1:], True])
-    ends = np.r_[ends, len(data) - 1]
-    last = data[ends[np.searchsorted(ends, start[:-1])]]
-    cut = np.ones(len(start), bool)
-    cut[1:] = (line[start[1:]] != line[start[:-1]]) | np.isin(last, (33, 46, 63))
-    begins = words.first[:-1][words.first[:-1] < words.first[1:]]
-    cut[begins] = True
-    first = np.flatnonzero(cut)
-    return first, run_hashes(words.hashes, first), np.searchsorted(first, words.first)

@@ -112,14 +112,25 @@ def test_repeated_passages_leave_later_documents(docs, rows, empty):
     assert line_dedup.remove_repeated_passages(empty).count() == 0
 
 
-def test_patience_diff_aligns_equal_lines_in_order():
+def test_no_common_passage_stays_in_the_later_document(spark):
     rng = random.Random(3)
-    for _ in range(200):
-        a, b = ([rng.randrange(12) for _ in range(rng.randrange(15))] for _ in "ab")
-        pairs = line_dedup.patience_diff(a, b)
-        assert all(a[i] == b[j] for i, j in pairs)
-        assert all(p[0] < q[0] and p[1] < q[1] for p, q in zip(pairs, pairs[1:]))
-    assert line_dedup.patience_diff([1, 2, 3], [1, 2, 3]) == [(0, 0), (1, 1), (2, 2)]
+    passages = [words(rng, n) for n in (24, 25, 26, 40, 60)]
+    # Made-up texts: passages within sentences, repeated, swapped, and joined from parts that stood apart before.
+    texts = [" ".join(rng.choice([words(rng, rng.randrange(1, 30)), *passages]) + rng.choice(["", ".", "\n"])
+                      for _ in range(rng.randrange(1, 9))) for _ in range(60)]
+    lines = [f"{words(rng, 13)}.\n" for _ in range(3)]
+    texts += [*lines, "".join(lines), words(rng, 9) + "\n" + "".join(lines), passages[4].upper(), "same " * 70, "same " * 30]
+    seen, expected = {}, {}
+    for i, text in enumerate(texts):
+        own = re.findall(r"\S+", text.lower())
+        runs = [tuple(own[k: k + 25]) for k in range(len(own) - 24)]
+        gone = {k + n for k, r in enumerate(runs) if r in seen for n in range(25)}
+        expected[i] = ([w for k, w in enumerate(re.findall(r"\S+", text)) if k not in gone], len(gone))
+        seen.update(dict.fromkeys(runs))
+    frame = spark.createDataFrame([*enumerate(texts), (None, texts[0])], "doc_id long, text string")
+    got = {r["doc_id"]: (r["text"].split(), r["removed_words"]) for r in line_dedup.remove_repeated_passages(frame).collect()}
+    assert got.pop(None) == (texts[0].split(), 0)
+    assert got == expected and expected[64][1] == 39
 
 
 def test_shards_fit_and_never_nest(docs, empty):
