@@ -133,6 +133,14 @@ def test_no_common_passage_stays_in_the_later_document(spark):
     assert got == expected and expected[64][1] == 39
 
 
+def test_passages_within_sentences_go(spark):
+    rng = random.Random(14)
+    passage = words(rng, 30)
+    frame = spark.createDataFrame([(1, f"one start {passage} one end"), (2, f"other start {passage} other end")], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_passages(frame).collect()}
+    assert got == {1: f"one start {passage} one end", 2: "other start other end"}
+
+
 def test_shards_fit_and_never_nest(docs, empty):
     got = sharding.with_shards(docs, 3000).collect()
     size, prefixes = {}, sorted({r["shard"] for r in got})
