@@ -141,6 +141,15 @@ def test_passages_within_sentences_go(spark):
     assert got == {1: f"one start {passage} one end", 2: "other start other end"}
 
 
+def test_passages_go_whose_lines_stood_apart_before(spark):
+    rng = random.Random(15)
+    lines = [f"{words(rng, 13)}.\n" for _ in range(3)]
+    texts = [*lines, "".join(lines), f"begin\n{''.join(lines)}end"]
+    frame = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_passages(frame).collect()}
+    assert got == dict(enumerate([*texts[:4], "begin\nend"]))
+
+
 def test_shards_fit_and_never_nest(docs, empty):
     got = sharding.with_shards(docs, 3000).collect()
     size, prefixes = {}, sorted({r["shard"] for r in got})
