@@ -136,9 +136,9 @@ def test_no_common_passage_stays_in_the_later_document(spark):
 def test_passages_within_sentences_go(spark):
     rng = random.Random(14)
     passage = words(rng, 30)
-    frame = spark.createDataFrame([(1, f"one start {passage} one end"), (2, f"other start {passage} other end")], "doc_id long, text string")
+    frame = spark.createDataFrame([(1, f"one start {passage} one end"), (2, f"other words {passage} stand here")], "doc_id long, text string")
     got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_passages(frame).collect()}
-    assert got == {1: f"one start {passage} one end", 2: "other start other end"}
+    assert got == {1: f"one start {passage} one end", 2: "other words stand here"}
 
 
 def test_passages_go_whose_lines_stood_apart_before(spark):
