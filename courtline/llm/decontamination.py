@@ -1,10 +1,10 @@
 """Benchmark items in documents, also reworded ones, by latent semantic retrieval.
 
-The benchmark's items are TF-IDF vectors, weighted by how many documents hold
-each word. A randomised SVD gives the latent space of these vectors; its two
+The benchmark's items, long ones in pieces, are TF-IDF vectors, weighted by how
+many documents hold each word. A randomised SVD gives the latent space of these vectors; its two
 passes over the items run in Spark. Every document is then cut into short
 overlapping passages, and a passage whose latent vector has a high enough
-cosine with an item's makes a candidate. A candidate counts if a long enough
+cosine with a piece's makes its whole item a candidate. A candidate counts if a long enough
 common subsequence of words and enough of the item's answer, its last sentence,
 stand in that place of the document.
 
@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 from courtline.llm.tables import texts
 from courtline.llm.text import BARE, byte_blocks, ranges, words_of
 
-#: Items of a block, and dimensions of the latent space.
+#: Pieces of items in a block, about, and dimensions of the latent space.
 BLOCK, RANK = 1024, 256
 #: Words of a passage; passages start every half of it.
 PASSAGE = 24
+#: Most words of a piece. A passage must make up enough of a piece to be near it.
+PIECE = 2 * PASSAGE
 COSINE, COMMON, ANSWER = 0.4, 0.7, 0.5
 #: Items of fewer words can't be told from chance.
 LEAST_WORDS = 5
@@ -50,6 +52,9 @@ class Items:
         self.ids = [ids[i] for i in keep]
         self.vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *(words[i] for i in keep)]))
         self.words = [np.searchsorted(self.vocabulary, words[i]) for i in keep]
+        cut = [np.array_split(w, -(-len(w) // PIECE)) for w in self.words]
+        self.pieces = [piece for own in cut for piece in own]
+        self.owner = np.repeat(np.arange(len(cut)), [len(own) for own in cut])
         self.answers = []
         for i, own in zip(keep, self.words):
             last = len(_hashes(re.split(r"[.!?\n]+\s*", written[i].rstrip(" .!?\n"))[-1]))
@@ -95,13 +100,13 @@ def _vectors(words: list[np.ndarray], weight: np.ndarray) -> Iterator[tuple[np.n
 
 
 def latent_space(spark, items: Items, weight: np.ndarray, rank: int = RANK) -> tuple[np.ndarray, np.ndarray]:
-    """(word vectors, item vectors) by a randomised SVD of the items' TF-IDF vectors.
+    """(word vectors, piece vectors) by a randomised SVD of the pieces' TF-IDF vectors.
 
-    Each task adds up its items' share of A'(AX) for a random X, then, with an
-    orthonormal basis of that sum, each gives its items' coordinates.
+    Each task adds up its pieces' share of A'(AX) for a random X, then, with an
+    orthonormal basis of that sum, each gives its pieces' coordinates.
     """
     size, width = len(weight), min(rank + 8, len(weight))
-    rows = spark.createDataFrame([(i, w.tolist()) for i, w in enumerate(items.words)], "item int, words array<long>").repartition(4)
+    rows = spark.createDataFrame([(i, w.tolist()) for i, w in enumerate(items.pieces)], "item int, words array<long>").repartition(4)
 
     def product(basis, summed: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,10 +148,10 @@ def _search(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, weight, word_vectors, item_vectors = shared.value
         item_vectors = item_vectors / np.maximum(np.linalg.norm(item_vectors, axis=1, keepdims=True), 1e-12)
-        # By the Cauchy-Schwarz inequality an item's cosine is at most the root
+        # By the Cauchy-Schwarz inequality a piece's cosine is at most the root
         # of the share of its squared length that falls on the passage's words.
         most = np.zeros(len(weight))
-        for word, value in _vectors(items.words, weight):
+        for word, value in _vectors(items.pieces, weight):
             most[word] = np.maximum(most[word], value ** 2)
         for batch in batches:
             found = []
@@ -187,15 +192,19 @@ def _candidates(model, item_vectors, words, number, text, start, end, low) -> li
     edge = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
     vectors[owner[edge]] = np.add.reduceat(word_vectors[own] * weight[own, None].astype(np.float32), edge)
     cosine = vectors @ item_vectors.T / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    near: dict = {}
+    for p, piece in np.argwhere(cosine >= COSINE):
+        hit = p, items.owner[piece]
+        near[hit] = max(near.get(hit, 0), float(cosine[p, piece]))
     out = []
-    for p, item in np.argwhere(cosine >= COSINE):
+    for (p, item), value in near.items():
         asked, row = items.words[item], text[p]
         begin = max(words.first[row], start[p] - len(asked))
         around = number[begin: min(words.first[row + 1], end[p] + len(asked))]
         common = common_words(asked, around) / len(asked)
         answer = len(items.answers[item].intersection(around.tolist())) / len(items.answers[item])
         if common >= COMMON and answer >= ANSWER:
-            out.append((low + row, item, float(cosine[p, item]), common, answer, int(start[p] - words.first[row])))
+            out.append((low + row, item, value, common, answer, int(start[p] - words.first[row])))
     return out
 
 
@@ -210,7 +219,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     spark, docs = docs.sparkSession, texts(docs)
     asked = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-    blocks, found = -(-asked.count() // BLOCK), []
+    pieces = asked.agg(F.sum(F.ceil(F.size(F.split("text", r"\s+")) / PIECE))).first()[0] or 0
+    blocks, found = -(-pieces // BLOCK), []
     for block in range(blocks):
         rows = asked.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         items = Items([r["item_id"] for r in rows], [r["text"] for r in rows])

@@ -285,6 +285,16 @@ def test_benchmark_items_are_found_also_reworded(spark, docs, rows, empty):
     assert decontamination.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_long_benchmark_items_are_found(spark, docs):
+    rng = random.Random(16)
+    items = [words(rng, n, 5000) + ". " + words(rng, 6, 5000) for n in (30, 100, 300, 500, 1500)]
+    planted = [(900 + i, f"{words(rng, 100)} {item} {words(rng, 50)}") for i, item in enumerate(items)]
+    planted.append((950, " ".join(items[4].split()[:700])))
+    corpus = docs.select("doc_id", "text").union(spark.createDataFrame(planted, "doc_id long, text string"))
+    found = decontamination.benchmark_matches(corpus, spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(900 + i, i) for i in range(5)]
+
+
 def test_toxicity_on_held_out_texts(spark, empty):
     rng = random.Random(10)
     rows = []
