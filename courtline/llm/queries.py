@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.config import work_dir
-from courtline.llm import (decontamination, exact_dedup, jaccard_join, line_dedup, packing, secrets, sharding, token_files,
-                           toxicity)
+from courtline.llm import (decontamination, exact_dedup, jaccard_join, language, line_dedup, packing, ranked_search, secrets,
+                           sharding, token_files, toxicity)
 from courtline.llm.tables import read
 from courtline.llm.tokens import tokenizer_file
 
@@ -64,3 +64,16 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     scores = toxicity.toxicity(read(spark, root, "documents"), read(spark, root, "labels").where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document; a quarter of the ids is held out from training."""
+    docs = read(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = language.identify(docs, docs.where(~held_out))
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, with their scores."""
+    return ranked_search.search(read(spark, root, "documents"), read(spark, root, "benchmark"))

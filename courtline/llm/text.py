@@ -26,6 +26,9 @@ _VALUE = _RANDOM.integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64
 _VALUE = np.where(_SPACE, np.uint64(0), _VALUE[_LOWER])
 #: The same where punctuation counts as nothing either.
 BARE = np.where(np.isin(np.arange(256), [*b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"]), np.uint64(0), _VALUE)
+#: Only ASCII letters, digits and all characters beyond ASCII belong to terms.
+TERM_GAP = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+TERM = np.where(TERM_GAP, np.uint64(0), _VALUE)
 _PLACE = _RANDOM.integers(1, 1 << 63, SHINGLE + 1, np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
@@ -78,9 +81,13 @@ class Words:
     first: np.ndarray
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = _VALUE) -> Words:
-    """Words of the texts ``data[offsets[i]:offsets[i + 1]]``; ``table`` has each byte's value."""
-    space = _SPACE[data]
+def words_of(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = _VALUE, gap: np.ndarray = _SPACE) -> Words:
+    """Words of the texts ``data[offsets[i]:offsets[i + 1]]``.
+
+    ``table`` has each byte's value and ``gap`` tells which bytes part words;
+    these must have the value 0.
+    """
+    space = gap[data]
     begins = ~space
     begins[1:] &= space[:-1]
     edge = offsets[:-1][offsets[:-1] < offsets[1:]]
