@@ -15,12 +15,12 @@ all documents.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.tables import texts
@@ -35,7 +35,8 @@ PIECE = 2 * PASSAGE
 COSINE, COMMON, ANSWER = 0.4, 0.7, 0.5
 #: Items of fewer words can't be told from chance.
 LEAST_WORDS = 5
-RESULT = "doc_id long, item_id long, cosine double, common double, answer double, first_word int"
+MATCH = "item_id:long,cosine:double,common:double,answer:double,first_word:int"
+_MATCH = pa.struct([("item_id", pa.int64()), ("cosine", pa.float64()), ("common", pa.float64()), ("answer", pa.float64()), ("first_word", pa.int32())])
 
 
 def _hashes(text: str) -> np.ndarray:
@@ -145,39 +146,37 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def _search(shared):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, weight, word_vectors, item_vectors = shared.value
+    def run(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        items, weight, _, item_vectors = shared.value
         item_vectors = item_vectors / np.maximum(np.linalg.norm(item_vectors, axis=1, keepdims=True), 1e-12)
         # By the Cauchy-Schwarz inequality a piece's cosine is at most the root
         # of the share of its squared length that falls on the passage's words.
         most = np.zeros(len(weight))
         for word, value in _vectors(items.pieces, weight):
             most[word] = np.maximum(most[word], value ** 2)
-        for batch in batches:
+        for text in column:
             found = []
-            for low, _, data, offsets in byte_blocks(batch.column("text")):
+            for low, _, data, offsets in byte_blocks(text):
                 words = words_of(data, offsets, BARE)
                 number = items.numbers(words.hashes)
                 ceiling = np.r_[0, np.cumsum(np.where(number >= 0, most[number], 0))]
                 count = np.diff(words.first)
                 passages = np.where(count > 0, np.maximum(-(-(count - PASSAGE // 2) // (PASSAGE // 2)), 1), 0)
-                text = np.repeat(np.arange(len(count)), passages)
-                start = words.first[text] + ranges(np.zeros(len(count), np.int64), passages) * (PASSAGE // 2)
-                end = np.minimum(start + PASSAGE, words.first[text + 1])
+                owner = np.repeat(np.arange(len(count)), passages)
+                start = words.first[owner] + ranges(np.zeros(len(count), np.int64), passages) * (PASSAGE // 2)
+                end = np.minimum(start + PASSAGE, words.first[owner + 1])
                 near = np.flatnonzero(ceiling[end] - ceiling[start] >= COSINE ** 2)
                 for some in np.array_split(near, -(-len(near) // 4096) or 1):
                     if len(some):
-                        found += _candidates(shared.value, item_vectors, words, number, text[some], start[some], end[some], low)
+                        found += _candidates(shared.value, item_vectors, words, number, owner[some], start[some], end[some], low)
             best: dict = {}
             for row, item, *rest in found:
                 if (row, item) not in best or rest > best[row, item]:
                     best[row, item] = rest
-            doc = batch.column("doc_id")
-            rows = [(doc[row].as_py(), items.ids[item], *rest) for (row, item), rest in best.items()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, (
-                    pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.int32()))],
-                ["doc_id", "item_id", "cosine", "common", "answer", "first_word"])
+            out: list[list] = [[] for _ in range(len(text))]
+            for (row, item), rest in best.items():
+                out[row].append(dict(zip(_MATCH.names, (items.ids[item], *rest))))
+            yield pa.array(out, pa.list_(_MATCH))
     return run
 
 
@@ -208,14 +207,11 @@ def _candidates(model, item_vectors, words, number, text, start, end, low) -> li
     return out
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, item_id, cosine, common, answer, first_word) of items found in documents.
+def searchers(docs: DataFrame, benchmark: DataFrame) -> list[Callable[[Column], Column]]:
+    """Functions from a text column to the items found in each text, one for each block of ``benchmark``.
 
-    ``common`` and ``answer`` are the shares of the item's words, and of its
-    answer's, that stand in the place that starts near ``first_word``. Null and
-    empty texts match nothing, nor do items of fewer than five words; items
-    that repeat an item_id are searched one by one. Without items the result
-    is empty.
+    Rows can be filtered by them as they are read, whatever their doc_id.
+    Without items there is none.
     """
     spark, docs = docs.sparkSession, texts(docs)
     asked = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
@@ -234,5 +230,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         # Squared, so that an item's rare words decide, not the common words of its language.
         weight = (np.log((held[-1] + 1) / (held[:-1] + 1)) + 1e-3) ** 2
         model = spark.sparkContext.broadcast((items, weight, *latent_space(spark, items, weight)))
-        found.append(docs.mapInArrow(_search(model), RESULT))
-    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], RESULT)
+        search = F.arrow_udf(_search(model), f"array<struct<{MATCH}>>")
+        found.append(lambda text, search=search: search(F.coalesce(text.cast("string"), F.lit(""))))
+    return found
+
+
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """(doc_id, item_id, cosine, common, answer, first_word) of items found in documents.
+
+    ``common`` and ``answer`` are the shares of the item's words, and of its
+    answer's, that stand in the place that starts near ``first_word``. Null and
+    empty texts match nothing, nor do items of fewer than five words; items
+    that repeat an item_id are searched one by one. Without items the result
+    is empty.
+    """
+    found = [docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.explode(search(F.col("text"))).alias("match")).select(
+        "doc_id", "match.*") for search in searchers(docs, benchmark)]
+    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], f"doc_id:long,{MATCH}")

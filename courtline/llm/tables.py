@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courtline.config import checkpoint_root
 
+_BITS, _MAP_BITS = 27, 15
 _RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -35,6 +36,25 @@ def stored(df: DataFrame, name: str, release: bool = False) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def may_be_in(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Add ``maybe``: false only where the row's ``column`` is none of ``keys``, a table of one column.
+
+    The keys set bits in a map of 2**27 bits, which has 16 MB whatever their
+    number, so most other rows are told apart without a shuffle.
+    """
+    def bit(key):
+        return F.shiftrightunsigned(F.xxhash64(key), 64 - _BITS)
+
+    place = lambda key: bit(key).bitwiseAND((1 << _MAP_BITS) - 1)
+    key = F.col(keys.columns[0])
+    maps = keys.select(F.shiftright(bit(key), _MAP_BITS).alias("__map"), place(key).alias("__place")).groupBy("__map").agg(
+        F.bitmap_construct_agg("__place").alias("__bits"))
+    byte = F.conv(F.hex(F.substring("__bits", F.shiftright(place(F.col(column)), 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    taken = F.pmod(F.floor(byte / F.pow(F.lit(2), place(F.col(column)).bitwiseAND(7))), F.lit(2)) == 1
+    return rows.withColumn("__map", F.shiftright(bit(F.col(column)), _MAP_BITS)).join(F.broadcast(maps), "__map", "left").withColumn(
+        "maybe", F.coalesce(taken, F.lit(False))).drop("__map", "__bits")
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """(doc_id long, text string) of every row; a null text becomes empty."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),

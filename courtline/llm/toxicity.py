@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.tables import stored, texts
@@ -104,18 +104,26 @@ def _inputs(text: str, total) -> tuple[float, float]:
     return np.log1p(weight), np.log1p(weight / np.sqrt(text.count(" ") / 100 + 1))
 
 
-def _measured(model, label: bool):
+def _evidence(column: pa.Array, total) -> np.ndarray:
+    """The two inputs of the score for every text."""
+    return np.array([_inputs(fold(t), total) for t in column.to_pylist()]).reshape(-1, 2)
+
+
+def _measured(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = _matcher(*model.value)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("toxic"), *map(pa.array, _evidence(batch.column("text"), total).T)], ["toxic", "x", "y"])
+    return run
+
+
+def _scored(model):
+    def run(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lexicon, exceptions, curve = model.value
         total = _matcher(lexicon, exceptions)
-        for batch in batches:
-            values = np.array([_inputs(fold(t), total) for t in batch.column("text").to_pylist()]).reshape(-1, 2)
-            if label:
-                columns, names = [batch.column("toxic"), *map(pa.array, values.T)], ["toxic", "x", "y"]
-            else:
-                score = 1 / (1 + np.exp(-(values @ curve[1:] + curve[0])))
-                columns, names = [batch.column("doc_id"), pa.array(score)], ["doc_id", "score"]
-            yield pa.RecordBatch.from_arrays(columns, names)
+        for text in column:
+            yield pa.array(1 / (1 + np.exp(-(_evidence(text, total) @ curve[1:] + curve[0]))))
     return run
 
 
@@ -159,17 +167,25 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE):
     exceptions = {r["entry"] for r in rated.where(F.col("entry").endswith(" ") & (F.col("good") > 2) & (F.col("weight") < 0)).where(
         F.arrays_overlap(starts, F.array(*map(F.lit, lexicon)) if lexicon else F.array().cast("array<string>"))).orderBy(
         F.desc("good"), "entry").limit(ENTRIES).collect()}
-    model = docs.sparkSession.sparkContext.broadcast((lexicon, exceptions, None))
-    seen = rows.mapInArrow(_measured(model, True), "toxic int, x double, y double").toArrow()
+    model = docs.sparkSession.sparkContext.broadcast((lexicon, exceptions))
+    seen = rows.mapInArrow(_measured(model), "toxic int, x double, y double").toArrow()
     values = np.c_[seen["x"].to_numpy(), seen["y"].to_numpy()]
     return lexicon, exceptions, _logistic(values, seen["toxic"].to_numpy().astype(float))
 
 
+def scorer(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
+    """A function from a text column to its score, learnt from ``docs`` and ``labels``.
+
+    Rows can be filtered by it as they are read, whatever their doc_id.
+    """
+    score = F.arrow_udf(_scored(docs.sparkSession.sparkContext.broadcast(learn(docs, labels))), "double")
+    return lambda text: score(F.coalesce(text.cast("string"), F.lit("")))
+
+
 def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, score) of every row; a score of 0.5 or more means toxic.
 
     Only texts decide a score. Null and empty texts score as texts without any
     entry do.
     """
-    model = docs.sparkSession.sparkContext.broadcast(learn(docs, labels))
-    return texts(docs).mapInArrow(_measured(model, False), "doc_id long, score double")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), scorer(docs, labels)(F.col("text")).alias("score"))

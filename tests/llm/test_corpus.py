@@ -320,3 +320,22 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, small_root):
         kept = stage(spark, kept, small_root)
         assert kept.columns == columns, name
     assert 0.5 * docs.count() < kept.count() < docs.count()
+
+
+def test_pipeline_stages_decide_row_by_row(spark, small_root, tmp_path):
+    rng = random.Random(31)
+    twin, other = words(rng, 60), words(rng, 60)
+    benchmark = spark.read.parquet(f"{small_root}/benchmark.parquet").where("length(text) > 200").first()["text"]
+    # Made-up rows that repeat or lack a doc_id; the last two hold a benchmark item.
+    rows = [(1, twin), (1, twin), (1, other), (None, twin), (None, words(rng, 50)), (2, None), (2, ""), (3, f"{twin} more"), (3, benchmark), (4, benchmark)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as maybe", "'x' as component_id")
+    frame.write.parquet(str(tmp_path / "docs"))
+    for docs in (frame, spark.read.parquet(str(tmp_path / "docs"))):
+        near = corpus_pipeline.drop_near_duplicates(spark, docs, small_root)
+        assert near.columns == docs.columns
+        key = lambda row: (row[0] is None, row[0] or 0, row[1] or "")
+        got = sorted(((r["doc_id"], r["text"]) for r in near.collect()), key=key)
+        assert got == sorted([rows[0], rows[2], rows[4], rows[5], rows[6], rows[8]], key=key)
+        clean = corpus_pipeline.drop_benchmark_documents(spark, docs, small_root)
+        assert sorted(((r["doc_id"], r["text"]) for r in clean.collect()), key=key) == sorted(rows[:8], key=key)
+        assert corpus_pipeline.drop_toxic(spark, docs, small_root).count() == 10
