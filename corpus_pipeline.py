@@ -6,24 +6,31 @@ Parquet and read again.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm import decontamination, jaccard_join, line_dedup, packing, toxicity
-from courtline.llm.tables import read, stored
+from courtline.llm.tables import may_be_in, read, stored
 from courtline.llm.tokens import tokenizer_file
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``rejected``; all columns stay."""
-    ids = rejected.select(F.col("doc_id").alias("__rejected")).distinct()
-    return docs.join(ids, F.col("doc_id") == F.col("__rejected"), "left_anti")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``__row``, which names a row by its place in its Parquet file.
+
+    It is the same each time the rows are read. Rows that don't come straight
+    from such a file are stored first.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")
+        return docs.select("*", F.xxhash64(place["file_path"], place["row_index"]).alias("__row"))
+    except AnalysisException:
+        return _numbered(stored(docs, "numbered"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity score doesn't reject."""
-    scores = toxicity.toxicity(docs, read(spark, sf_dir, "labels"))
-    return _without(docs, scores.where("score >= 0.5"))
+    return docs.where(toxicity.scorer(docs, read(spark, sf_dir, "labels"))(F.col("text")) < 0.5)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,13 +40,27 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the least doc_id, of each near-duplicate group."""
-    return _without(docs, jaccard_join.near_duplicates(docs).where("component_id != doc_id"))
+    """One document, that with the least doc_id, of each near-duplicate group.
+
+    Rows are told apart by their place, so of rows that repeat a doc_id and
+    text one stays, and rows without doc_id are compared like all others.
+    """
+    rows = _numbered(docs)
+    near = stored(jaccard_join.near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("__row"), "component_id"), "near-duplicates", release=True)
+    large = near.where("__row != component_id").select("component_id").distinct()
+    members = near.join(large, "component_id").join(rows.select("__row", "doc_id"), "__row")
+    kept = members.groupBy("component_id").agg(F.min_by("__row", F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("kept"))
+    gone = stored(members.join(kept, "component_id").where("__row != kept").select("__row"), "near-copies", release=True)
+    rows = may_be_in(rows, "__row", gone)
+    return rows.where("not maybe").union(rows.where("maybe").join(gone, "__row", "left_anti").select(*rows.columns)).select(*docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return _without(docs, decontamination.benchmark_matches(docs, read(spark, sf_dir, "benchmark")))
+    for search in decontamination.searchers(docs, read(spark, sf_dir, "benchmark")):
+        docs = docs.where(F.size(search(F.col("text"))) == 0)
+    return docs
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
