@@ -107,7 +107,7 @@ def latent_space(spark, items: Items, weight: np.ndarray, rank: int = RANK) -> t
     orthonormal basis of that sum, each gives its pieces' coordinates.
     """
     size, width = len(weight), min(rank + 8, len(weight))
-    rows = spark.createDataFrame([(i, w.tolist()) for i, w in enumerate(items.pieces)], "item int, words array<long>").repartition(4)
+    rows = spark.createDataFrame(pa.table({"item": pa.array(range(len(items.pieces)), pa.int32()), "words": [w.tolist() for w in items.pieces]})).repartition(4)
 
     def product(basis, summed: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,7 +35,7 @@ from courtline.llm.text import mix, shingle_sets
 
 #: Frequent shingles that are sent to every task, at most: 12 bytes each.
 FREQUENT = 500_000
-_CHUNK = 1 << 22
+_CHUNK = 1 << 20
 _FLAGS = 1 << 24
 
 

@@ -28,7 +28,7 @@ from courtline.llm.text import Words, mix, powers, ranges, text_blocks
 BLOCK_WORDS = 25
 #: Bits of a hash that name the part it travels in, by run and by document.
 _RUN_BITS, _DOC_BITS = 10, 8
-_CHUNK = 1 << 21
+_CHUNK = 1 << 19
 PARTS = "part int, first_id long, steps binary, runs binary"
 
 

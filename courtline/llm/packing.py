@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.tables import stored, texts
-from courtline.llm.tokens import document_ids
+from courtline.llm.tokens import document_ids, release
 
 TOKENS = 2048
 GROUP = 8192
@@ -52,6 +52,7 @@ def _pieces(tokenizer, most: int, keep_ids: bool):
                 columns.append(pa.array(kept, pa.list_(pa.int64())))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names)
+        release()
     return run
 
 

@@ -10,11 +10,22 @@ from pyspark.sql import functions as F
 from courtline.config import checkpoint_root
 
 _BITS, _MAP_BITS = 27, 15
+_BATCH, _DEFAULT_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", f"{64 << 20}b"
 _RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of 4 MB, not Spark's 64 MB, unless the session has its own size.
+
+    A task holds a batch several times over, in the JVM and in Python.
+    """
+    if spark.conf.get(_BATCH) == _DEFAULT_BATCH:
+        spark.conf.set(_BATCH, "4m")
+
+
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` under ``root``, by any path that Spark can read."""
+    bound_batches(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
@@ -57,5 +68,6 @@ def may_be_in(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
 
 def texts(docs: DataFrame) -> DataFrame:
     """(doc_id long, text string) of every row; a null text becomes empty."""
+    bound_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))

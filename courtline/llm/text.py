@@ -7,6 +7,7 @@ ASCII white space ``\\x20\\x09-\\x0D``; A-Z are lower-cased.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ import pyarrow as pa
 SHINGLE = 5
 BLOCK_BYTES = 1 << 18
 
+#: Only some C libraries have it.
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
 _RANDOM = np.random.default_rng(20240229)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -97,6 +100,13 @@ def words_of(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = _VALUE,
                  np.searchsorted(start, offsets))
 
 
+def give_back() -> None:
+    """Return freed memory to the system; Spark keeps idle Python workers, and they would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    if _TRIM:
+        _TRIM(0)
+
+
 def byte_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a text column into row ranges of bounded size: (from, to, bytes, offsets)."""
     column = column.cast(pa.large_string()).fill_null("")
@@ -108,6 +118,7 @@ def byte_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         high = min(max(high, low + 1), len(column))
         yield low, high, data[offsets[low]: offsets[high]], offsets[low: high + 1] - offsets[low]
         low = high
+    give_back()
 
 
 def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, Words]]:

@@ -9,12 +9,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from courtline.llm.text import byte_blocks, ranges, run_hashes
+from courtline.llm.text import byte_blocks, give_back, ranges, run_hashes
 
 #: Appended to every document.
 END = 0
 #: Pieces of text whose ids a worker remembers before it starts afresh.
-REMEMBERED = 1 << 21
+REMEMBERED = 1 << 19
 _JOINED = 200
 
 _VALUE = np.random.default_rng(20240301).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -182,9 +182,16 @@ def encoder(content: str) -> Encoder:
     key = hash(content)
     if key not in _encoders:
         _encoders[key] = Encoder(content)
+        give_back()
     return _encoders[key]
 
 
+def release() -> None:
+    """Give back what this process's encoders hold, when a task has no more texts."""
+    _encoders.clear()
+    give_back()
+
+
 def document_ids(column: pa.Array, content: str) -> Iterator[np.ndarray]:
     """Ids of each text of a column, the end id included; null counts as empty."""
     own = encoder(content)

@@ -28,6 +28,8 @@ ENTRIES = 5_000
 #: Evidence, as a log-likelihood ratio, that an entry marks toxic texts.
 EVIDENCE = 16.0
 _SHORTEST, _LONGEST = 4, 8
+#: Entries that a task counts before it passes them on.
+_HELD = 200_000
 
 #: Cyrillic and Greek letters that look like Latin ones.
 LOOK_ALIKE = {"а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "і": "i", "ј": "j", "ѕ": "s", "к": "k",
@@ -59,18 +61,24 @@ def fold(text: str | None) -> str:
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and other texts words and beginnings of words occur."""
+    def counted():
+        for toxic, own in enumerate(counts):
+            if own:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(own.keys(), pa.string()), pa.array([toxic] * len(own), pa.int32()), pa.array(own.values(), pa.int64())],
+                    ["entry", "toxic", "texts"])
+                own.clear()
+
     counts = (Counter(), Counter())
     for batch in batches:
-        for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-            words = set(fold(text).split())
+        for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
+            words = set(fold(text.as_py()).split())
             counts[toxic].update({f" {w[:n]}" for w in words for n in range(_SHORTEST, min(len(w), _LONGEST) + 1)})
             counts[toxic].update(f" {w} " for w in words)
             counts[toxic][""] += 1
-    for toxic, own in enumerate(counts):
-        if own:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(own.keys(), pa.string()), pa.array([toxic] * len(own), pa.int32()), pa.array(own.values(), pa.int64())],
-                ["entry", "toxic", "texts"])
+            if sum(map(len, counts)) > _HELD:
+                yield from counted()
+    yield from counted()
 
 
 def _matcher(lexicon: dict[str, float], exceptions: set[str]):
@@ -106,7 +114,7 @@ def _inputs(text: str, total) -> tuple[float, float]:
 
 def _evidence(column: pa.Array, total) -> np.ndarray:
     """The two inputs of the score for every text."""
-    return np.array([_inputs(fold(t), total) for t in column.to_pylist()]).reshape(-1, 2)
+    return np.array([_inputs(fold(t.as_py()), total) for t in column]).reshape(-1, 2)
 
 
 def _measured(model):
