@@ -7,8 +7,9 @@ spaces matter); ``unmatched_names`` reports the names that such joins lose.
 
 from __future__ import annotations
 
+import json
 import unicodedata
-from html.entities import name2codepoint
+from html.entities import html5
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +20,7 @@ from courtline.functions.text import position_flags
 from courtline.operators.boxscores import dedupe_by_key
 
 # Named HTML character references and their characters, from the standard table.
-HTML_ENTITIES = {**{name: chr(code) for name, code in name2codepoint.items()}, "apos": "'"}
+HTML_ENTITIES = json.dumps({name[:-1]: chars for name, chars in html5.items() if name.endswith(";")})
 
 STARTER_CLASS = "is-pct-play-100"
 OUT_CLASS = "is-pct-play-0"
@@ -32,13 +33,18 @@ _FIRST_DIV_TEXT = r"(?s)<div\b[^>]*>([^<]*)</div>"
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode named, decimal and hexadecimal character references, each once."""
-    names = F.create_map(*(F.lit(x) for pair in HTML_ENTITIES.items() for x in pair))
+    """Decode named, decimal and hexadecimal character references, each once.
+
+    What names no character, such as a number beyond Unicode, stays as text.
+    """
+    names = F.from_json(F.lit(HTML_ENTITIES), "map<string,string>")
 
     def decoded(piece: Column) -> Column:
         number = F.when(piece.rlike(r"^&#[0-9]{1,7};$"), F.regexp_extract(piece, "[0-9]+", 0)).when(
             piece.rlike(r"^&#[xX][0-9a-fA-F]{1,6};$"), F.conv(F.regexp_extract(piece, "[xX]([0-9a-fA-F]+)", 1), 16, 10))
-        char = F.decode(F.unhex(F.lpad(F.hex(number.cast("bigint")), 8, "0")), "UTF-32")
+        code = number.cast("bigint")
+        code = F.when(code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF), code)
+        char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
         return F.coalesce(char, F.try_element_at(names, F.regexp_extract(piece, "^&([a-zA-Z0-9]+);$", 1)), piece)
 
     return F.array_join(F.transform(F.split(text, "(?=&)|(?<=;)"), decoded), "")

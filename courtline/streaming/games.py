@@ -1,16 +1,21 @@
 """Structured Streaming jobs over landed scoreboard and box-score files.
 
-Both jobs use ``foreachBatch`` with a merge that is idempotent per batch, so
-a batch replayed after a failure (Spark re-runs the last uncommitted batch
-from the checkpoint) leaves the table as a single run would. Both run with
+A batch replayed after a failure (Spark re-runs the last uncommitted batch
+from the checkpoint) leaves the table as a single run would: completed games
+are known from the stream's state and committed by the file sink, box scores
+are written to a folder per batch. Both run with
 ``availableNow``: each start processes what has landed and stops, which is
 how a scheduled job consumes a landing folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from courtline.config import ensure_checkpoint_dir
@@ -21,49 +26,35 @@ GAME_COLUMNS = ["game_id", "game_date", "season_id", "home_team_id", "visitor_te
                 "live_period", "fetched_at"]
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")) or (
-        fs.exists(hadoop_path) and len(fs.listStatus(hadoop_path)) > 0)
-
-
-def first_completed_rows(batch: DataFrame) -> DataFrame:
-    """Per game, its completed row with the earliest fetch (ties: greatest live period)."""
-    done = batch.where(F.col("live_period") >= 4)
-    best = done.groupBy("game_id").agg(F.min(F.struct(
-        F.col("fetched_at"), (-F.col("live_period")).alias("neg_period"), "game_date_est", "season",
-        "home_team_id", "visitor_team_id", "live_period")).alias("b"))
-    return best.select("game_id", game_date("b.game_date_est").alias("game_date"),
-                       F.col("b.season").try_cast("int").alias("season_id"), "b.home_team_id",
-                       "b.visitor_team_id", "b.live_period", "b.fetched_at")
+def _first_completed(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """A game's completed row with the earliest fetch (ties: greatest live period), once."""
+    if state.exists:
+        return
+    state.update((True,))
+    best = pd.concat([own.sort_values(["fetched_at", "live_period"], ascending=[True, False]).head(1) for own in rows])
+    yield best.sort_values(["fetched_at", "live_period"], ascending=[True, False]).head(1)[GAME_COLUMNS]
 
 
 def store_completed_games(spark: SparkSession, source: str, schema: StructType, table: str,
                           checkpoint: str, files_per_batch: int = 1) -> None:
     """Store each completed game once from scoreboard files landing in ``source``.
 
-    Files are read oldest first. Each batch keeps the first completed row of
-    each game and appends the games not already in ``table``; a game whose
-    earlier rows were still in progress is stored when its final row lands,
-    because the filter on completion runs before the key check. The check
-    reads only the ``game_id`` column of the stored table (one row per game,
-    far smaller than the box scores); it is not narrowed to the batch's dates
-    because copies of a game can disagree on its date. A replayed batch finds
-    its games already stored and appends nothing.
+    Files are read oldest first. A game's first completed row is appended to
+    ``table``; rows of games in progress are dropped before, so they never hide
+    a later final row. Which games are stored is known from the stream's own
+    state, partitioned by game, so a batch reads nothing of the table. The
+    state keeps one flag per game for good, as a game may be fetched again
+    years later, and however late a file lands, its games count. A replayed
+    batch is committed to the table once.
     """
     ensure_checkpoint_dir(spark)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = first_completed_rows(batch).checkpoint()
-        if _table_exists(spark, table):
-            stored = spark.read.parquet(table).select("game_id")
-            rows = rows.join(stored, "game_id", "left_anti")
-        rows.select(*GAME_COLUMNS).write.mode("append").partitionBy("game_date").parquet(table)
-
-    query = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-             .parquet(source).writeStream.foreachBatch(merge)
+    done = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+            .where("live_period >= 4")
+            .select("game_id", game_date("game_date_est").alias("game_date"), F.col("season").try_cast("int").alias("season_id"),
+                    "home_team_id", "visitor_team_id", "live_period", "fetched_at"))
+    first = done.groupBy("game_id").applyInPandasWithState(_first_completed, done.schema, "stored boolean", "append",
+                                                           GroupStateTimeout.NoTimeout)
+    query = (first.writeStream.format("parquet").option("path", table)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 

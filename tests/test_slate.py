@@ -90,3 +90,10 @@ def test_names_resolve_exactly_then_folded(spark):
                    ("salaries", "Al Straße"): ("exact", 3), ("salaries", "al strasse"): ("ambiguous", None),
                    ("salaries", "Two Men"): ("ambiguous", None), ("salaries", "Other Day"): ("none", None),
                    ("salaries", "Ro Briow"): ("exact", 2), ("salaries", ""): ("none", None), ("lineup_page", "Ro\u00a0Briow"): ("folded", 2)}
+
+
+def test_character_references_that_name_no_character_stay(spark):
+    texts = {"Don&ccaron;i&cacute;": "Dončić", "O&#39;N&#xe9;al &amp;amp;": "O'Néal &amp;", "a&#9999999;b": "a&#9999999;b", "&#xD83D;&#xDE00;": "&#xD83D;&#xDE00;",
+             "&nosuch; & &;": "&nosuch; & &;", "&#0;&NotEqualTilde;": "&#0;≂̸"}
+    frame = spark.createDataFrame([*texts.items()], "text string, expected string")
+    assert [tuple(r) for r in frame.select(ops.decode_entities(frame.text), "expected").where(ops.decode_entities(frame.text) != frame.expected).collect()] == []
