@@ -160,11 +160,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, index: DataFrame, groups: DataF
     """
     members = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("group")).distinct()
     pairs = stored(pairs.distinct(), "pairs", release=True)
-    prefixes = may_be_in(index.where(F.size("prefix") > 0), "group", members(pairs)).where("maybe").select(
+    prefixes = may_be_in(index.where(F.size("prefix") > 0), "group", members(pairs)).where("__maybe").select(
         "group", F.struct("size", "prefix").alias("value")).dropDuplicates(["group"])
     pairs = stored(_joined(pairs, prefixes).mapInArrow(_near_in_prefix(percent), "a long, b long"), "near-pairs", release=True)
     wanted = stored(groups.join(members(pairs), "group").select("group", F.col("first_id").alias("doc_id")), "wanted", release=True)
-    sets = stored(may_be_in(texts(docs), "doc_id", wanted.select("doc_id")).where("maybe").join(wanted, "doc_id").select("group", "text")
+    sets = stored(may_be_in(texts(docs), "doc_id", wanted.select("doc_id")).where("__maybe").join(wanted, "doc_id").select("group", "text")
                   .mapInArrow(_sets, "group long, shingles binary").dropDuplicates(["group"]), "sets", release=True)
     return stored(_joined(pairs, sets).mapInArrow(_similar(percent), "a long, b long"), "similar", release=True)
 

@@ -48,7 +48,7 @@ def stored(df: DataFrame, name: str, release: bool = False) -> DataFrame:
 
 
 def may_be_in(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    """Add ``maybe``: false only where the row's ``column`` is none of ``keys``, a table of one column.
+    """Add ``__maybe``: false only where the row's ``column`` is none of ``keys``, a table of one column.
 
     The keys set bits in a map of 2**27 bits, which has 16 MB whatever their
     number, so most other rows are told apart without a shuffle.
@@ -63,7 +63,18 @@ def may_be_in(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     byte = F.conv(F.hex(F.substring("__bits", F.shiftright(place(F.col(column)), 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     taken = F.pmod(F.floor(byte / F.pow(F.lit(2), place(F.col(column)).bitwiseAND(7))), F.lit(2)) == 1
     return rows.withColumn("__map", F.shiftright(bit(F.col(column)), _MAP_BITS)).join(F.broadcast(maps), "__map", "left").withColumn(
-        "maybe", F.coalesce(taken, F.lit(False))).drop("__map", "__bits")
+        "__maybe", F.coalesce(taken, F.lit(False))).drop("__map", "__bits")
+
+
+def with_matches(rows: DataFrame, key: str, more: DataFrame) -> DataFrame:
+    """``rows`` with the other columns of ``more``, which has a row for some keys; null for the rest.
+
+    Only rows that may have a match are shuffled.
+    """
+    others = [field for field in more.schema if field.name != key]
+    marked = may_be_in(rows, key, more.select(key))
+    alone = marked.where("not __maybe").select(*rows.columns, *(F.lit(None).cast(f.dataType).alias(f.name) for f in others))
+    return alone.union(marked.where("__maybe").join(more, key, "left").select(*rows.columns, *(f.name for f in others)))
 
 
 def texts(docs: DataFrame) -> DataFrame:

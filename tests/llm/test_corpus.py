@@ -150,6 +150,24 @@ def test_passages_go_whose_lines_stood_apart_before(spark):
     assert got == dict(enumerate([*texts[:4], "begin\nend"]))
 
 
+def test_alignment_finds_passages_of_whole_lines(spark, monkeypatch):
+    rng = random.Random(16)
+    passages = ["".join(f"{words(rng, 12)}.\n" for _ in range(5)) for _ in range(4)]
+    own = lambda: "".join(f"{words(rng, rng.randrange(3, 20), 10**9)}.\n" for _ in range(rng.randrange(1, 9)))
+    texts = [own() + passages[i % 4] + own() for i in range(60)]
+    frame = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    lines = frame.mapInArrow(line_dedup._lines, "doc_id long, n_words long, lines binary")
+    for bits in (10, 25):
+        got = {r["doc_id"]: r["blocks"] for r in line_dedup.aligned_blocks(lines, bits).collect()}
+        assert got == {i: [n := text.split(passages[i % 4])[0].count("\n"), n + 5] for i, text in enumerate(texts) if i > 3}
+    whole = line_dedup.remove_repeated_passages(frame)
+    expected = {i: text if i < 4 else text.replace(passages[i % 4], "") for i, text in enumerate(texts)}
+    assert {r["doc_id"]: r["text"] for r in whole.collect()} == expected
+    # Parts of few hashes need more than one shuffle each.
+    monkeypatch.setattr(line_dedup, "PART", 4)
+    assert {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_passages(frame).collect()} == expected
+
+
 def test_shards_fit_and_never_nest(docs, empty):
     got = sharding.with_shards(docs, 3000).collect()
     size, prefixes = {}, sorted({r["shard"] for r in got})
