@@ -53,7 +53,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     kept = members.groupBy("component_id").agg(F.min_by("__row", F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("kept"))
     gone = stored(members.join(kept, "component_id").where("__row != kept").select("__row"), "near-copies", release=True)
     rows = may_be_in(rows, "__row", gone)
-    return rows.where("not maybe").union(rows.where("maybe").join(gone, "__row", "left_anti").select(*rows.columns)).select(*docs.columns)
+    return rows.where("not __maybe").union(rows.where("__maybe").join(gone, "__row", "left_anti").select(*rows.columns)).select(*docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
