@@ -35,8 +35,9 @@ BLOCK_WORDS = 25
 #: Documents that hold a rare line, at most; lines that a document may have to be aligned, and earlier
 #: documents that it is aligned with. The word runs do what is beyond.
 RARE, LONGEST, PARTNERS = 256, 4096, 16
-#: Hashes of a part, about, and the bits by which one shuffle deals out parts.
-PART, LEVEL = 1 << 20, 10
+#: Hashes of a part, about, and the bits by which one shuffle deals out parts. By document
+#: only repeated runs are dealt out, and into fewer parts.
+PART, LEVEL, FEWER = 1 << 20, 10, 2
 _CHUNK = 1 << 19
 PARTS = "part int, first_id long, steps binary, runs binary"
 
@@ -100,14 +101,15 @@ def _pack(pieces, key, bits: int) -> Iterator[pa.RecordBatch]:
         yield _packed(runs, ids, key(runs, ids), bits)
 
 
-def _parts(packed: DataFrame, key, bits: int) -> GroupedData:
-    """Groups of packed rows by ``bits`` bits of the key.
+def _parts(packed: DataFrame, key, known: int, bits: int) -> GroupedData:
+    """Groups of packed rows, which come with the ``known`` first bits of the key, by ``bits`` of them.
 
-    Rows come with ``LEVEL`` bits; each further shuffle deals every part out by
-    as many more, so that the packed rows stay large.
+    Each further shuffle deals every part out by at most ``LEVEL`` more bits, so
+    that the packed rows stay large.
     """
-    for known in range(2 * LEVEL, bits + LEVEL, LEVEL):
-        finer = lambda batches, known=min(known, bits): _pack(map(_unpacked, batches), key, known)
+    while known < bits:
+        known = min(known + LEVEL, bits)
+        finer = lambda batches, known=known: _pack(map(_unpacked, batches), key, known)
         packed = packed.repartition("part").sortWithinPartitions("part").mapInArrow(finer, PARTS)
     return packed.groupBy("part")
 
@@ -236,8 +238,8 @@ def _aligned(least: int):
 
 def aligned_blocks(lines: DataFrame, bits: int = LEVEL, least: int = BLOCK_WORDS) -> DataFrame:
     """(doc_id, blocks): what each document shares with earlier ones by alignment, from (doc_id, lines)."""
-    holders = lines.select("doc_id", "lines").mapInArrow(_line_holders(min(bits, LEVEL)), PARTS)
-    shared = _parts(holders, _by_run, bits).applyInArrow(_overlaps, "doc_id long, first_id long, words long")
+    holders = lines.select("doc_id", "lines").mapInArrow(_line_holders(LEVEL), PARTS)
+    shared = _parts(holders, _by_run, LEVEL, bits).applyInArrow(_overlaps, "doc_id long, first_id long, words long")
     best = F.slice(F.sort_array(F.collect_list(F.struct("words", "first_id")), False), 1, PARTNERS)
     pairs = shared.groupBy("doc_id", "first_id").agg(F.sum("words").alias("words")).where(F.col("words") >= least // 2).groupBy(
         "doc_id").agg(best.alias("best")).select("doc_id", F.explode("best.first_id").alias("first_id"))
@@ -307,11 +309,12 @@ def _without_passages(least: int):
             for i in range(high - low):
                 begin, end = words.offsets[i], words.offsets[i + 1]
                 start = np.r_[words.start[words.first[i]: words.first[i + 1]], end]
-                own = np.frombuffer(known[low + i].as_buffer() or b"", np.uint64)
-                hit = np.flatnonzero(np.isin(runs[first[i]: first[i + 1]], own))
                 depth = change[at[i]: at[i + 1]]
-                depth[hit] += 1
-                depth[hit + least] -= 1
+                if known[low + i].is_valid:
+                    own = np.frombuffer(known[low + i].as_buffer(), np.uint64)
+                    hit = np.flatnonzero(np.isin(runs[first[i]: first[i + 1]], own))
+                    depth[hit] += 1
+                    depth[hit + least] -= 1
                 gone = np.r_[np.cumsum(depth) > 0, False]
                 edges = start[np.flatnonzero(gone[1:] != gone[:-1]) + 1].tolist()
                 edges = [begin, *[begin] * bool(gone[0]), *edges, end]
@@ -338,8 +341,8 @@ def remove_repeated_passages(docs: DataFrame, least: int = BLOCK_WORDS) -> DataF
     # Stored, so that Spark knows its size, and drops the shuffle files before the runs are dealt out.
     aligned = stored(aligned_blocks(lines.where("lines is not null"), bits, least), "aligned-blocks", release=True)
     left = with_matches(some, "doc_id", aligned).mapInArrow(_runs(least, LEVEL), PARTS)
-    later = _parts(left, _by_run, bits).applyInArrow(_held_earlier(LEVEL), PARTS)
-    runs = _parts(later, _by_id, bits).applyInArrow(_by_document, "doc_id long, runs binary")
+    later = _parts(left, _by_run, LEVEL, bits).applyInArrow(_held_earlier(LEVEL - FEWER), PARTS)
+    runs = _parts(later, _by_id, LEVEL - FEWER, bits - FEWER).applyInArrow(_by_document, "doc_id long, runs binary")
     found = stored(runs.join(aligned, "doc_id", "full").withColumnRenamed("doc_id", "__id").withColumnsRenamed(
         {"runs": "__runs", "blocks": "__blocks"}), "repeated-passages", release=True)
 

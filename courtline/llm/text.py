@@ -24,6 +24,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
+#: Bytes that may end a sentence.
+_MARK = np.isin(np.arange(256), [*b"\n.!?"])
 #: A random value per byte; white space counts as nothing.
 _VALUE = _RANDOM.integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _VALUE = np.where(_SPACE, np.uint64(0), _VALUE[_LOWER])
@@ -176,13 +178,11 @@ def sentences(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     start, data = words.start, words.data
     if not len(start):
         return start, np.zeros(0, np.uint64), np.zeros(len(words.first), np.int64)
-    space = _SPACE[data]
-    line = np.r_[0, np.cumsum(data == 10)]
-    ends = np.flatnonzero(~space & np.r_[space[1:], True])
-    ends = np.r_[ends, len(data) - 1]
-    last = data[ends[np.searchsorted(ends, start[:-1])]]
-    cut = np.ones(len(start), bool)
-    cut[1:] = (line[start[1:]] != line[start[:-1]]) | np.isin(last, (33, 46, 63))
+    mark = np.flatnonzero(_MARK[data])
+    mark = mark[(data[mark] == 10) | _SPACE[data[np.minimum(mark + 1, len(data) - 1)]]]
+    cut = np.zeros(len(start) + 1, bool)
+    cut[np.searchsorted(start, mark, "right")] = True
+    cut = cut[:-1]
     begins = words.first[:-1][words.first[:-1] < words.first[1:]]
     cut[begins] = True
     first = np.flatnonzero(cut)
