@@ -99,17 +99,21 @@ def pack(pieces: DataFrame, limits: tuple | None = None, weights: tuple = (1.0,
     ``limits`` are the tokens, documents and attention cost that a sequence
     may hold; by default only the tokens bind. Sequence ids are unique, not
     consecutive; the pieces of a sequence follow each other from offset 0.
+    ``pieces`` should be a stored table, whose rows keep their places when a
+    task is repeated.
     """
     limits = limits or (TOKENS, TOKENS, TOKENS ** 2)
     groups = -(-pieces.count() // GROUP) or 1
 
     def packed(key, table):
         sequence, offset = best_fit(table["length"].to_numpy(), limits, weights)
-        return table.drop(["group"]).append_column("sequence_id", pa.array(sequence + (key[0].as_py() << 32))).append_column(
+        return table.drop(["__group"]).append_column("sequence_id", pa.array(sequence + (key[0].as_py() << 32))).append_column(
             "offset", pa.array(offset))
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
-    return pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))).groupBy("group").applyInArrow(
+    # The row's place is part of the key, so that rows without doc_id or with the same one are dealt out too.
+    place = F.xxhash64("doc_id", "piece", F.monotonically_increasing_id())
+    return pieces.withColumn("__group", F.pmod(place, F.lit(groups))).groupBy("__group").applyInArrow(
         packed, f"{schema}, sequence_id long, offset long")
 
 

@@ -63,7 +63,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document; a fifth of the ids is held out from training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     scores = toxicity.toxicity(read(spark, root, "documents"), read(spark, root, "labels").where(~held_out))
-    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

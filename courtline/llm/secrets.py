@@ -164,5 +164,6 @@ def secret_counts(docs: DataFrame) -> DataFrame:
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
     return find_secrets(docs).select(
-        "doc_id", *(count(kind).alias(f"n_{kind}") for kind in KINDS),
-        F.sha2(written(F.filter("found", lambda s: s["kind"] != "random")), 256).alias("base_sha256"), written(F.col("found")).alias("spans"))
+        "doc_id", *(count(kind).alias(f"n_{kind}") for kind in KINDS if kind != "random"),
+        F.sha2(written(F.filter("found", lambda s: s["kind"] != "random")), 256).alias("base_sha256"), written(F.col("found")).alias("spans"),
+        count("random").alias("n_random"))

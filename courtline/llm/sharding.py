@@ -66,14 +66,15 @@ def with_shards(docs: DataFrame, limit: int = LIMIT) -> DataFrame:
     Null texts have no bytes. Columns of ``docs`` with one of the added names
     are replaced.
     """
-    added = ["n_bytes", "shard", "shard_bytes", "shard_docs", "key", "cell", "cell_bits"]
-    rows = docs.drop(*added).withColumn("key", _key()).withColumn(
+    added = ["n_bytes", "shard", "shard_bytes", "shard_docs"]
+    rows = docs.drop(*added).withColumn("__key", _key()).withColumn(
         "n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
-    cells = directory(stored(rows.select("key", "n_bytes"), "keys"), limit)
-    depths = [row[0] for row in cells.select("cell_bits").distinct().collect()]
-    parts = [rows.join(cells.where(F.col("cell_bits") == bits).drop("cell_bits"), F.substring("key", 1, bits) == F.col("cell"))
+    cells = directory(stored(rows.select(F.col("__key").alias("key"), "n_bytes"), "keys"), limit).withColumnsRenamed(
+        {"cell": "__cell", "cell_bits": "__bits"})
+    depths = [row[0] for row in cells.select("__bits").distinct().collect()]
+    parts = [rows.join(cells.where(F.col("__bits") == bits).drop("__bits"), F.substring("__key", 1, bits) == F.col("__cell"))
              for bits in sorted(depths)]
-    return reduce(DataFrame.union, parts).drop("key", "cell") if parts else rows.drop("key").selectExpr(
+    return reduce(DataFrame.union, parts).drop("__key", "__cell") if parts else rows.drop("__key").selectExpr(
         "*", "'' as shard", "0L as shard_bytes", "0L as shard_docs")
 
 

@@ -176,6 +176,20 @@ def test_shards_fit_and_never_nest(docs, empty):
     assert len(got) == docs.count() and all(sum(s) <= 3000 or len(s) == 1 for s in size.values())
     assert not any(b.startswith(a) for a, b in zip(prefixes, prefixes[1:]))
     assert sharding.with_shards(empty).count() == 0
+    named = sharding.with_shards(docs.selectExpr("*", "doc_id as key", "'c' as cell", "1 as cell_bits")).collect()
+    assert all((r["key"], r["cell"], r["cell_bits"]) == (r["doc_id"], "c", 1) for r in named)
+
+
+def test_packing_deals_out_equal_rows(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP", 100)
+    pieces = spark.createDataFrame([(None, 0, 700, "mine")] * 1000, "doc_id long, piece int, length long, group string")
+    got = packing.pack(pieces).collect()
+    assert len(got) == 1000 and len({r["sequence_id"] >> 32 for r in got}) > 5 and {r["group"] for r in got} == {"mine"}
+
+
+def test_secret_columns(docs):
+    assert secrets.secret_counts(docs).columns == [
+        "doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_random"]
 
 
 def test_simple8b_round_trip():
