@@ -31,8 +31,12 @@ def _first_completed(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState
     if state.exists:
         return
     state.update((True,))
-    best = pd.concat([own.sort_values(["fetched_at", "live_period"], ascending=[True, False]).head(1) for own in rows])
-    yield best.sort_values(["fetched_at", "live_period"], ascending=[True, False]).head(1)[GAME_COLUMNS]
+    best = None
+    for own in rows:
+        best = own if best is None else pd.concat([best, own])
+        if len(best) > 1:  # Most games have one completed row.
+            best = best.sort_values(["fetched_at", "live_period"], ascending=[True, False]).head(1)
+    yield best[GAME_COLUMNS]
 
 
 def store_completed_games(spark: SparkSession, source: str, schema: StructType, table: str,
